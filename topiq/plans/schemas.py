@@ -1,0 +1,34 @@
+"""Schema inference with Spark's JSON reader."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Records are written one per line with this separator, which cannot occur
+# unescaped in valid JSON, so payloads holding raw newlines stay whole.
+RECORD_SEPARATOR = "\x1e"
+
+
+def write_records(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write column ``text`` as text records under ``path``."""
+    writer = df.write.mode("overwrite").option("lineSep", RECORD_SEPARATOR)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.text(path)
+
+
+def read_records_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema Spark's JSON reader infers from the records at ``path``
+    (all of them: no sampling).  Keys differing only in case (``name`` and
+    ``Name``) are distinct columns, so inference runs in a case-sensitive
+    child session."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return (session.read.option("lineSep", RECORD_SEPARATOR).option("samplingRatio", "1.0")
+                   .json(path).schema)
+
+
+def infer_json_schema(spark: SparkSession, texts: DataFrame, path: str) -> T.StructType:
+    write_records(texts, path)
+    return read_records_schema(spark, path)
