@@ -63,7 +63,12 @@ def encode_quoted(cols: Sequence[Column], ascii_escape: bool = False) -> Column:
 
 # ---------------------------------------------------------------- strict JSON
 
-SHAPE_TYPE = "struct<kind:string, keys:array<string>>"
+SHAPE_TYPE = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("keys", T.ArrayType(T.StringType())),
+    T.StructField("fields", T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
+                                                      T.StructField("kind", T.StringType())]))),
+])
 
 
 class _Pairs(list):
@@ -74,20 +79,41 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-def _shape(text: str | None) -> tuple[str, list[str] | None]:
+def _value_kind(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "integer"
+    if isinstance(value, float):
+        return "fraction"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, _Pairs):
+        return "object"
+    return "array"
+
+
+def _shape(text: str | None) -> tuple[str, list[str] | None, list[dict] | None]:
     if text is None:
-        return "null", None
+        return "null", None, None
     if text.strip(" \t\r\n") == "":
-        return "blank", None
+        return "blank", None, None
     try:
         doc = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
-        return "malformed", None
+        return "malformed", None, None
     if isinstance(doc, _Pairs):
-        return "object", list(dict.fromkeys(k for k, _ in doc))
-    if isinstance(doc, list) and all(isinstance(e, _Pairs) for e in doc):
-        return "objects", list(dict.fromkeys(k for e in doc for k, _ in e))
-    return "other", None
+        objects, kind = [doc], "object"
+    elif isinstance(doc, list) and all(isinstance(e, _Pairs) for e in doc):
+        objects, kind = doc, "objects"
+    else:
+        return "other", None, None
+    pairs = [(k, _value_kind(v)) for obj in objects for k, v in obj]
+    keys = list(dict.fromkeys(k for k, _ in pairs))
+    fields = [{"key": k, "kind": t} for k, t in dict.fromkeys(pairs)]
+    return kind, keys, fields
 
 
 @F.pandas_udf(SHAPE_TYPE)
@@ -97,13 +123,36 @@ def strict_json_shape(text: pd.Series) -> pd.DataFrame:
 
     ``kind`` is ``null``, ``blank``, ``object``, ``objects`` (an array of
     objects, empty included), ``other`` (valid JSON of another shape) or
-    ``malformed``; ``keys`` lists the distinct top-level keys of the object
-    or of the array's objects.  Spark's own parsers are lenient (single
-    quotes, trailing text), hence this Arrow-batched helper.
+    ``malformed``.  ``keys`` lists the distinct top-level keys of the
+    object or of the array's objects; ``fields`` the distinct pairs of key
+    and value kind (``null``, ``boolean``, ``integer``, ``fraction``,
+    ``string``, ``object``, ``array``).  Spark's own parsers are lenient
+    (single quotes, trailing text) or reject repeated keys, hence this
+    Arrow-batched helper.
     """
-    kinds, keys = zip(*(_shape(t) for t in text)) if len(text) else ((), ())
-    return pd.DataFrame({"kind": list(kinds), "keys": list(keys)})
+    shapes = [_shape(t) for t in text]
+    return pd.DataFrame({"kind": [s[0] for s in shapes], "keys": [s[1] for s in shapes],
+                         "fields": [s[2] for s in shapes]})
 
 
 def is_well_formed(shape: Column) -> Column:
     return shape["kind"].isin("object", "objects")
+
+
+def inferred_type(kinds: Column) -> Column:
+    """The column type a JSON reader infers from the set of value kinds seen
+    for a key: all integers bigint; numbers with some fraction double; all
+    booleans boolean; nested values struct or array; strings, mixed kinds
+    or only nulls string."""
+    seen = F.array_remove(kinds, F.lit("null"))
+
+    def only(*ks: str) -> Column:
+        return F.size(F.array_except(seen, F.array(*[F.lit(k) for k in ks]))) == 0
+
+    return (F.when(F.size(seen) == 0, "string")
+             .when(only("integer"), "bigint")
+             .when(only("integer", "fraction"), "double")
+             .when(only("boolean"), "boolean")
+             .when(only("object"), "struct")
+             .when(only("array"), "array")
+             .otherwise("string"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiq.sources.archive import MESSAGE_ID, distinct_messages, payload_bytes
+from topiq.functions.json import inferred_type
 from topiq.functions.text import utf8_text
 
 
@@ -124,3 +125,19 @@ def schema_drift(shaped: DataFrame, catalog: DataFrame) -> DataFrame:
                 .select("topic", "field", F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"),
                         F.coalesce("declared", F.lit(False)).alias("declared")))
 
+
+
+def inferred_schema(shaped: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group, the columns a JSON reader infers from payloads with
+    a ``strict_json_shape``: one row per top-level key of the objects (or
+    of arrays' objects), typed from the kinds of its values, plus
+    ``_corrupt_record`` where some non-blank payload is not an object or
+    an array of objects.  Every column is nullable."""
+    objects = shaped.where(F.col("shape.kind").isin("object", "objects"))
+    per_key = (objects.select(*by, F.explode("shape.fields").alias("f"))
+                      .groupBy(*by, F.col("f.key").alias("column_name"))
+                      .agg(F.collect_set("f.kind").alias("kinds")))
+    columns = per_key.select(*by, "column_name", inferred_type(F.col("kinds")).alias("data_type"))
+    corrupt = (shaped.where(F.col("shape.kind").isin("malformed", "other")).select(*by).distinct()
+                     .select(*by, F.lit("_corrupt_record").alias("column_name"), F.lit("string").alias("data_type")))
+    return columns.unionByName(corrupt).withColumn("nullable", F.lit(True))

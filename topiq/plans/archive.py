@@ -11,10 +11,8 @@ from pyspark.sql import types as T
 from topiq.functions.batches import batch_start
 from topiq.functions.json import strict_json_shape
 from topiq.operators import health
-from topiq.operators.decode import describe_schema
 from topiq.operators.udf import flat_map_rows, map_rows
 from topiq.plans.common import catalog, output_dir, write_parquet
-from topiq.plans.schemas import read_records_schema, write_records
 from topiq.sources.archive import MESSAGE_ID, distinct_messages, payload, read_messages, topic_messages
 
 BATCH_SECONDS = 30
@@ -99,47 +97,11 @@ def json_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per JSON topic, the schema Spark's JSON reader infers from all
-    archived payloads (blank payloads skipped).
-
-    Payloads are written once, partitioned by topic, under the shared
-    folder; each topic's folder is then read by the JSON reader, whose
-    inference is a distributed aggregation.  Only the catalog's topic
-    list is iterated on the driver."""
-    from topiq.functions.text import is_blank
-
-    cat = catalog(spark, tables_dir)
-    topics = [r.topic for r in health.json_topics(cat).select("topic").collect()]
-    msgs = read_messages(spark, tables_dir).where(F.col("topic").isin(topics) & F.col("value").isNotNull())
-    texts = distinct_messages(msgs, [payload().alias("text")]).where(~is_blank(F.col("text")))
-    path = f"{output_dir(spark, 'payload_inferred_schema', tables_dir)}/records"
-    write_records(texts.select("topic", "text"), path, partition_by="topic")
-    frames = []
-    for topic in topics:
-        try:
-            schema = read_records_schema(spark, f"{path}/topic={_escape_path(topic)}")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-                continue
-            raise
-        frames.append(describe_schema(spark, schema).select(F.lit(topic).alias("topic"), "*"))
-    if not frames:
-        return spark.createDataFrame([], "topic string, column_name string, data_type string, nullable boolean")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _escape_path(value: str) -> str:
-    """Escape a partition value the way Spark names partition folders."""
-    safe = []
-    for ch in value:
-        if ch in '"%\'*/:=?\\\x7f{}[]^#' or ord(ch) < 0x20:
-            safe.append("%%%02X" % ord(ch))
-        else:
-            safe.append(ch)
-    return "".join(safe)
+    """Per JSON topic, the columns, types and nullability a JSON reader
+    infers from all archived payloads (blank payloads ignored), to compare
+    with the declared fields."""
+    shaped = json_messages(spark, tables_dir).where(F.col("payload").isNotNull())
+    return health.inferred_schema(shaped, ["topic"])
 
 
 def messages_containing_text(spark: SparkSession, tables_dir: str, needle: str = "sol",
@@ -188,3 +150,57 @@ def user_flat_map_function(spark: SparkSession, tables_dir: str,
     default: one row per comma-separated field of the payload)."""
     slim = distinct_messages(read_messages(spark, tables_dir), [payload().alias("payload")])
     return flat_map_rows(slim, fn, schema)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names; the tests compare each job with its statement.
+
+DISTINCT_MESSAGES_CTE = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages)
+"""
+
+DEDUPED_ARCHIVE_SQL = DISTINCT_MESSAGES_CTE + "SELECT * FROM m"
+
+REDELIVERED_COPIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS n_copies FROM messages GROUP BY ALL HAVING count(*) > 1
+"""
+
+KEY_VOLUME_SQL = DISTINCT_MESSAGES_CTE + """
+SELECT decode(key) AS key, count(*) AS n_messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS n_bytes
+FROM m GROUP BY key
+"""
+
+PARTITION_SKEW_SQL = DISTINCT_MESSAGES_CTE + """
+, per_key AS (SELECT topic, "partition", key, count(*) AS n FROM m GROUP BY ALL),
+per_partition AS (
+  SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS n_messages,
+         coalesce(max(n) FILTER (WHERE key IS NOT NULL), 0) AS top_n
+  FROM per_key GROUP BY ALL)
+SELECT topic, "partition", n_messages,
+       n_messages / sum(n_messages) OVER (PARTITION BY topic) AS topic_share,
+       top_n / n_messages AS top_key_share
+FROM per_partition
+"""
+
+TOPIC_VOLUME_PER_BATCH_SQL = DISTINCT_MESSAGES_CTE + """
+SELECT to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 30000000) / 1000000) AS batch_start,
+       topic, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS n_bytes
+FROM m GROUP BY ALL
+"""
+
+UNREGISTERED_TOPIC_PARTITIONS_SQL = DISTINCT_MESSAGES_CTE + """
+, checked AS (
+  SELECT m.topic, m."partition", CASE
+    WHEN c.partitions IS NULL THEN 'unknown_topic'
+    WHEN m."partition" < 0 OR m."partition" >= c.partitions THEN 'unknown_partition' END AS reason
+  FROM m LEFT JOIN topic_catalog c USING (topic))
+SELECT topic, "partition", count(*) AS n_messages, reason FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+READ_TOPIC_FROM_LATEST_SQL = """
+SELECT DISTINCT "partition", "offset" FROM messages
+WHERE topic = 'text_lines' AND "timestamp" >= TIMESTAMPTZ '2026-03-06 00:00:00+00'
+"""

@@ -51,6 +51,19 @@ def write_segments(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     write_parquet(df.withColumn("segment", segment_of(F.col("batch_id"))), path, [*partition_by, "segment"])
 
 
+def read_json_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON lines under many partition folders (one per batch, say).
+
+    Partition discovery lists folders with a Spark job of up to one task
+    per folder; capping that job at the cluster's parallelism keeps ten
+    thousand tiny folders from turning into ten thousand tasks.  The cap
+    is set on a child session, leaving the caller's settings alone."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                     str(spark.sparkContext.defaultParallelism))
+    return session.read.schema(schema).json(path)
+
+
 def topic_payloads(spark: SparkSession, tables_dir: str, topic: str,
                    extra: Sequence[str] = ("partition", "offset"), batch_seconds: int | None = None) -> DataFrame:
     """One row per distinct message of ``topic`` with a non-null payload:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from topiq.functions.numbers import decimal_or_null, integer_value, is_integer_text
 from topiq.functions.text import field, is_blank_line, split_fields, strip_bom, strip_space, with_prefix
-from topiq.operators.decode import describe_schema
+from topiq.functions.json import strict_json_shape
+from topiq.operators import health
 from topiq.operators.preview import preview
 from topiq.plans.common import landed, output_dir, write_parquet
 
@@ -105,18 +106,11 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
 
 
 def people_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns, types and nullability a JSON reader infers from all landed
-    people JSON lines (blank lines skipped, byte-order marks removed).
-
-    The lines are written once as JSON-lines text under the shared folder
-    and read back with Spark's JSON reader, whose inference is a
-    distributed aggregation."""
-    from topiq.plans.schemas import infer_json_schema
-
+    """Column names, types and nullability a JSON reader infers from all
+    landed people JSON lines (blank lines skipped, byte-order marks removed)."""
     lines = landed_lines(spark, tables_dir, PEOPLE_PREFIX, ".json").where(~is_blank_line(F.col("line")))
-    path = output_dir(spark, "people_inferred_schema", tables_dir)
-    schema = infer_json_schema(spark, lines.select(F.col("line").alias("text")), path)
-    return describe_schema(spark, schema)
+    shaped = lines.select(strict_json_shape(F.col("line")).alias("shape"))
+    return health.inferred_schema(shaped, [])
 
 
 # ------------------------------------------------------------ text queries
@@ -154,3 +148,37 @@ def people_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
       .select(*LINE_ID, "name", strip_space(F.col("age_text")).alias("age"))
       .createOrReplaceTempView("people"))
     return spark.sql("SELECT file_name, line_no, name, age FROM people")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names; the tests compare each job with its statement.
+
+PEOPLE_JSON_CTE = r"""
+WITH lines AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no,
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM landed_lines
+  WHERE starts_with(file_name, 'landing/people/') AND ends_with(file_name, '.json')),
+docs AS (
+  SELECT file_name, line_no,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS doc
+  FROM lines WHERE NOT regexp_matches(line, '^\s*$')),
+people AS (
+  SELECT file_name, line_no,
+         CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN doc ->> '$.name' END AS name,
+         CASE WHEN json_type(doc, '$.age') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(doc ->> '$.age' AS DOUBLE)
+              WHEN json_type(doc, '$.age') = 'VARCHAR'
+                   AND regexp_matches(trim(doc ->> '$.age'), '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')
+              THEN CAST(trim(doc ->> '$.age') AS DOUBLE) END AS age
+  FROM docs)
+"""
+
+PEOPLE_JSON_SQL = PEOPLE_JSON_CTE + "SELECT file_name, line_no, name, age FROM people"
+PEOPLE_NAMES_SQL = PEOPLE_JSON_CTE + "SELECT file_name, line_no, name FROM people"
+PEOPLE_AGE_PLUS_ONE_SQL = PEOPLE_JSON_CTE + "SELECT file_name, line_no, name, age + 1 AS age_plus_one FROM people"
+PEOPLE_OLDER_THAN_21_SQL = PEOPLE_JSON_CTE + "SELECT file_name, line_no, name, age FROM people WHERE age > 21"
+PEOPLE_COUNT_BY_AGE_SQL = PEOPLE_JSON_CTE + "SELECT age, count(*) AS count FROM people GROUP BY age"
+PEOPLE_PREVIEW_SQL = PEOPLE_JSON_CTE + """
+SELECT file_name, line_no, name, age FROM people ORDER BY file_name COLLATE "C", line_no LIMIT 20
+"""

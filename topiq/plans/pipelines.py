@@ -19,7 +19,8 @@ from topiq.operators.decode import decode_delimited, decode_delimited_typed, dec
 from topiq.operators.encode import encoded, encode_rows
 from topiq.operators.offsets import offset_ranges
 from topiq.operators.preview import preview_per_batch
-from topiq.plans.common import (SEGMENT_BATCHES, output_dir, read_if_exists, topic_payloads, write_json_lines,
+from topiq.plans.common import (SEGMENT_BATCHES, output_dir, read_if_exists, read_json_folders, topic_payloads,
+                                 write_json_lines,
                                  write_parquet, write_segments)
 from topiq.session import legacy_cast_session
 from topiq.sources.archive import distinct_messages, payload, read_messages, topic_messages
@@ -64,6 +65,14 @@ def adult_rows(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECOND
 
 # ------------------------------------------------------------ adult profiles
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by ``key`` over the cluster's parallelism before a
+    write partitioned by ``key``: each folder then gets one file, and the
+    many small folders are written by all cores rather than the one task
+    adaptive execution would coalesce a small input into."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def publish_adult_profiles(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS,
                            first_batch: int | None = None, last_batch: int | None = None) -> str:
     """Replay the adult-profiles pipeline and return its output folder.
@@ -149,10 +158,9 @@ def batch_json_file_sink(spark: SparkSession, tables_dir: str, seconds: int = BA
     path = output_dir(spark, "batch_json_file_sink", tables_dir)
     ids = topic_batches(spark, tables_dir, PROFILES_TOPIC, seconds, f"{path}/batches")
     adults = adult_rows(spark, tables_dir, seconds).join(ids, "batch_start").select("batch_id", "name", "age")
-    # One task per batch, so each batch folder holds one file.
-    write_json_lines(adults.repartition("batch_id"), f"{path}/files", ["batch_id"])
-    return (spark.read.schema("name string, age string, batch_id bigint").json(f"{path}/files")
-                 .select("batch_id", "name", "age"))
+    write_json_lines(spread(adults, "batch_id"), f"{path}/files", ["batch_id"])
+    return (read_json_folders(spark, f"{path}/files", "name string, age string, batch_id bigint")
+            .select("batch_id", "name", "age"))
 
 
 def fan_out_batch_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,10 +189,13 @@ def adults_count_per_batch(spark: SparkSession, tables_dir: str, seconds: int =
     result = (batches.join(counts, "batch_start", "left")
                      .select("batch_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_adults")))
     path = output_dir(spark, "adults_count_per_batch", tables_dir)
-    write_json_lines(result.select(F.date_format("batch_start", "yyyyMMdd'T'HHmmss").alias("batch"),
-                                   "batch_start", "n_adults"), f"{path}/counts", ["batch"])
-    return (spark.read.schema("batch_start timestamp, n_adults bigint, batch string").json(f"{path}/counts")
-                 .select("batch_start", "n_adults"))
+    write_parquet(result, f"{path}/result")
+    result = spark.read.parquet(f"{path}/result")
+    # One JSON-lines folder per batch, named by its start, one file each.
+    folders = result.select(F.date_format("batch_start", "yyyyMMdd'T'HHmmss").alias("batch"),
+                            "batch_start", "n_adults")
+    write_json_lines(spread(folders, "batch"), f"{path}/counts", ["batch"])
+    return result
 
 
 # ------------------------------------------------------------ other pipelines
@@ -315,3 +326,18 @@ def message_preview_per_batch(spark: SparkSession, tables_dir: str, seconds: int
                                     payload("key").alias("key"), payload().alias("value")])
     return preview_per_batch(slim, "batch_start", ["partition", "offset"], n) \
         .select("batch_start", "partition", "offset", "key", "value")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the tables registered as views under their own
+# names; the tests compare the job with it.
+
+OFFSET_COMMIT_LOG_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", epoch_us("timestamp") // 30000000 AS b
+  FROM messages WHERE topic = 'user_profiles'),
+ids AS (SELECT b, dense_rank() OVER (ORDER BY b) - 1 AS batch_id FROM (SELECT DISTINCT b FROM m))
+SELECT 'adult-filter' AS consumer, CAST(batch_id AS BIGINT) AS batch_id, topic, "partition",
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(DISTINCT "offset") AS n_messages
+FROM m JOIN ids USING (b) GROUP BY ALL
+"""

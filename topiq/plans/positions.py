@@ -90,3 +90,92 @@ def offset_position_snapshot(spark: SparkSession, tables_dir: str, topics: Seque
                         F.current_timestamp().alias("saved_at"))
     write_parquet(saves, f"{path}/positions/consumer={consumer}")
     return snap
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names; the tests compare each job with its statement.
+
+BATCH_START_30S = 'to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 30000000) / 1000000)'
+
+BATCH_OFFSET_RANGES_SQL = f"""
+SELECT {BATCH_START_30S} AS batch_start, topic, "partition",
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS n_messages
+FROM messages GROUP BY ALL
+"""
+
+LATEST_POSITIONS_CTE = """
+WITH registered AS (
+  SELECT p.* FROM consumer_positions p JOIN topic_catalog c
+    ON p.topic = c.topic AND p."partition" >= 0 AND p."partition" < c.partitions),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY consumer, topic, "partition"
+                               ORDER BY saved_at DESC, next_offset DESC) AS rn
+  FROM registered),
+latest AS (SELECT consumer, topic, "partition", next_offset, saved_at FROM ranked WHERE rn = 1)
+"""
+
+LATEST_SAVED_POSITIONS_SQL = LATEST_POSITIONS_CTE + "SELECT * FROM latest"
+
+RESUME_FROM_SAVED_POSITIONS_SQL = LATEST_POSITIONS_CTE + """
+, ids AS (SELECT DISTINCT topic, "partition", "offset" FROM messages)
+SELECT l.consumer, l.topic, l."partition", i."offset"
+FROM latest l JOIN ids i ON i.topic = l.topic AND i."partition" = l."partition" AND i."offset" >= l.next_offset
+"""
+
+CONSUMER_LAG_SQL = LATEST_POSITIONS_CTE + """
+, ids AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM ids GROUP BY ALL),
+pending AS (
+  SELECT l.consumer, l.topic, l."partition", count(*) AS n FROM latest l JOIN ids i
+    ON i.topic = l.topic AND i."partition" = l."partition" AND i."offset" >= l.next_offset GROUP BY ALL)
+SELECT l.consumer, l.topic, l."partition", l.next_offset, e.log_end_offset,
+       e.log_end_offset - l.next_offset AS lag, coalesce(p.n, 0) AS pending_messages
+FROM latest l LEFT JOIN ends e USING (topic, "partition")
+     LEFT JOIN pending p USING (consumer, topic, "partition")
+"""
+
+POSITION_RESETS_SQL = """
+WITH saves AS (SELECT DISTINCT consumer, topic, "partition", saved_at, next_offset FROM consumer_positions),
+ordered AS (
+  SELECT *, lag(next_offset) OVER (PARTITION BY consumer, topic, "partition"
+                                   ORDER BY saved_at, next_offset) AS previous_offset
+  FROM saves)
+SELECT consumer, topic, "partition", saved_at, previous_offset, next_offset
+FROM ordered WHERE next_offset < previous_offset
+"""
+
+INVALID_SAVED_POSITIONS_SQL = """
+WITH saves AS (SELECT DISTINCT consumer, topic, "partition", next_offset, saved_at FROM consumer_positions),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM messages GROUP BY ALL),
+checked AS (
+  SELECT s.*, CASE
+    WHEN c.partitions IS NULL THEN 'unknown_topic'
+    WHEN s."partition" < 0 OR s."partition" >= c.partitions THEN 'unknown_partition'
+    WHEN e.log_end IS NOT NULL AND s.next_offset > e.log_end THEN 'beyond_log_end' END AS reason
+  FROM saves s LEFT JOIN topic_catalog c USING (topic) LEFT JOIN ends e USING (topic, "partition"))
+SELECT consumer, topic, "partition", next_offset, saved_at, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+OFFSET_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+pairs AS (
+  SELECT topic, "partition", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS a,
+         "offset" AS b
+  FROM ids)
+SELECT topic, "partition", a + 1 AS gap_from, b AS gap_until, b - a - 1 AS n_missing
+FROM pairs WHERE b > a + 1
+"""
+
+IDLE_PARTITIONS_SQL = """
+WITH declared AS (
+  SELECT topic, CAST(unnest(range(0, partitions)) AS INTEGER) AS "partition" FROM topic_catalog)
+SELECT d.topic, d."partition" FROM declared d
+WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.topic = d.topic AND m."partition" = d."partition")
+"""
+
+OFFSET_POSITION_SNAPSHOT_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset
+FROM messages GROUP BY ALL
+"""

@@ -85,3 +85,16 @@ def collection_word_count(spark: SparkSession, lines: Sequence[str], partitions:
     if show is not None:
         foreach_row(counts, show)
     return counts
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the tables registered as views under their own
+# names; the tests compare the job with it.
+
+FILE_WORD_COUNT_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (file_name, line_no)
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM landed_lines WHERE starts_with(file_name, 'landing/notes/'))
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(line, ' ')) AS word FROM lines) GROUP BY word
+"""

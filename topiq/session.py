@@ -34,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Version of the layout jobs write under the shared folder; a new layout
+# gets new folders instead of meeting files of an older one.
+LAYOUT = "v2"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 
@@ -41,7 +46,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     overwrite-mode writes stay idempotent and checkpoints resume.
     """
     digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/topiq/{job}/{digest}"
+    return f"{shared_dir(spark)}/topiq-{LAYOUT}/{job}/{digest}"
 
 
 def legacy_cast_session(spark: SparkSession) -> SparkSession:
