@@ -37,6 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the layout jobs write under the shared folder; a new layout
 # gets new folders instead of meeting files of an older one.
 LAYOUT = "v2"
+# Session setting that separates the folders of independent runs (a
+# benchmark, a staging copy) under the same shared folder.
+NAMESPACE_CONF = "topiq.namespace"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -46,7 +49,8 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     overwrite-mode writes stay idempotent and checkpoints resume.
     """
     digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/topiq-{LAYOUT}/{job}/{digest}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return f"{shared_dir(spark)}/topiq-{LAYOUT}/{namespace}/{job}/{digest}"
 
 
 def legacy_cast_session(spark: SparkSession) -> SparkSession:
