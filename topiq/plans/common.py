@@ -65,11 +65,16 @@ def read_json_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def topic_payloads(spark: SparkSession, tables_dir: str, topic: str,
-                   extra: Sequence[str] = ("partition", "offset"), batch_seconds: int | None = None) -> DataFrame:
+                   extra: Sequence[str] = ("partition", "offset"), batch_seconds: int | None = None,
+                   time_range: tuple | None = None) -> DataFrame:
     """One row per distinct message of ``topic`` with a non-null payload:
     ``(*extra, payload[, batch_start])``.  Payload text is projected
-    before the deduplication shuffle so no raw bytes are moved twice."""
+    before the deduplication shuffle so no raw bytes are moved twice.
+    ``time_range`` keeps timestamps in ``[start, end)``; the bounds reach
+    the Parquet scan."""
     msgs = topic_messages(read_messages(spark, tables_dir), topic)
+    if time_range is not None:
+        msgs = msgs.where((F.col("timestamp") >= F.lit(time_range[0])) & (F.col("timestamp") < F.lit(time_range[1])))
     cols = [payload().alias("payload")]
     if batch_seconds:
         cols.append(batch_start(F.col("timestamp"), batch_seconds).alias("batch_start"))

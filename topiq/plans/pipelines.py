@@ -11,6 +11,8 @@ log is written after the sink, from the same batch numbering.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +50,20 @@ def topic_batches(spark: SparkSession, tables_dir: str, topic: str, seconds: int
     return spark.read.parquet(path)
 
 
-def decoded_profiles(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
+def decoded_profiles(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS,
+                     time_range: tuple | None = None) -> DataFrame:
     """Distinct user_profiles messages decoded to ``name, age`` with their
     partition, offset and batch start."""
-    p = topic_payloads(spark, tables_dir, PROFILES_TOPIC, batch_seconds=seconds)
+    p = topic_payloads(spark, tables_dir, PROFILES_TOPIC, batch_seconds=seconds, time_range=time_range)
     return decode_json(p, PROFILE_FIELDS, keep=["partition", "offset", "batch_start"])
 
 
-def adult_rows(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
+def adult_rows(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS,
+               time_range: tuple | None = None) -> DataFrame:
     """Decoded profiles passing ``ADULTS_SQL`` under legacy casts.  Runs in
     a child session with ANSI mode off; the caller's session is untouched."""
     legacy = legacy_cast_session(spark)
-    decoded_profiles(legacy, tables_dir, seconds).createOrReplaceTempView(PROFILES_VIEW)
+    decoded_profiles(legacy, tables_dir, seconds, time_range).createOrReplaceTempView(PROFILES_VIEW)
     return legacy.sql(ADULTS_SQL)
 
 
@@ -96,6 +100,15 @@ def publish_adult_profiles(spark: SparkSession, tables_dir: str, seconds: int =
         return df
 
     msgs = topic_messages(read_messages(spark, tables_dir), PROFILES_TOPIC)
+    span = None
+    if first_batch is not None or last_batch is not None:
+        # A restart reads only the time span of its batches: the bounds
+        # reach the Parquet scan as timestamp filters.
+        lo, hi = in_range(ids).agg(F.min("batch_start"), F.max("batch_start")).first()
+        if lo is None:
+            return root
+        span = (lo, hi + dt.timedelta(seconds=seconds))
+        msgs = msgs.where((F.col("timestamp") >= F.lit(span[0])) & (F.col("timestamp") < F.lit(span[1])))
     stamped = msgs.withColumn("batch_start", batch_start(F.col("timestamp"), seconds))
 
     preview = preview_per_batch(
@@ -103,7 +116,7 @@ def publish_adult_profiles(spark: SparkSession, tables_dir: str, seconds: int =
         "batch_id", ["partition", "offset"], 10)
     write_segments(preview.select("batch_id", "partition", "offset", "value"), f"{root}/preview")
 
-    adults = in_range(adult_rows(spark, tables_dir, seconds).join(ids, "batch_start"))
+    adults = in_range(adult_rows(spark, tables_dir, seconds, span).join(ids, "batch_start"))
     messages = adults.select("batch_id", encoded(adults, ["name", "age"], "array").alias("value"))
     write_segments(messages, f"{root}/topic={ADULTS_OUT_TOPIC}")
 

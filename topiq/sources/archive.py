@@ -43,13 +43,16 @@ def distinct_messages(messages: DataFrame, columns: Sequence[str | Column] | Non
     ``columns`` lists what the caller needs besides the message id.  They
     are projected *before* the shuffle, so a job that needs only payload
     sizes does not move payload bytes across the network.  Copies are
-    identical in every column, so any derived column is identical too.
+    identical in every column, so deduplicating on the whole projected row
+    equals deduplicating on the id; it is planned as a hash aggregation
+    with map-side combining, where ``dropDuplicates`` on a subset would
+    sort the whole archive to pick a first row per id.
     """
     if columns is not None:
         ids = [F.col(c) for c in MESSAGE_ID]
         extra = [F.col(c) if isinstance(c, str) else c for c in columns]
         messages = messages.select(*ids, *extra)
-    return messages.dropDuplicates(list(MESSAGE_ID))
+    return messages.distinct()
 
 
 def payload(col: str = "value") -> Column:
