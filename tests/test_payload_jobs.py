@@ -281,3 +281,99 @@ def test_people_text_jobs(spark, scale):
     assert got == labels, diff(got, labels)
     got = rows_of(people.people_text_columns(spark, folder))
     assert got == cols, diff(got, cols)
+
+
+def typed_rows(folder):
+    """row_events rows with c2 declared double: a JSON number keeps its
+    value, anything else is null; c1 keeps strings as text."""
+    out, n_open = [], 0
+    for m in ref.distinct_messages(folder, "row_events"):
+        if m["value"] is None:
+            continue
+        t = ref.text(m["value"])
+        try:
+            ref.json_rows(t, ["c1"])
+            doc = ref._lenient(t) if t.strip(ref.WS) else None
+        except (ref.LeftOpen, ValueError):
+            n_open += 1 if t.strip(ref.WS) else 0
+            continue
+        objs = [doc] if isinstance(doc, dict) else doc if isinstance(doc, list) else []
+        for o in objs:
+            if not isinstance(o, dict):
+                continue
+            c2 = o.get("c2")
+            if isinstance(c2, (int, float)) and not isinstance(c2, bool) and c2 > 100:
+                out.append((ref._as_text(o.get("c1")), float(c2)))
+    return Counter(out), n_open
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_spec_typed_rows_entry(spark, scale):
+    folder = tables(scale)
+    want, n_open = typed_rows(folder)
+    got = rows_of(specs.spec_typed_rows_entry(spark, folder))
+    assert not (want - got), diff(got, want)
+    assert sum((got - want).values()) <= n_open
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_spec_shadow_entry(spark, scale):
+    folder = tables(scale)
+    rows, n_open = ref.decoded(folder, "user_profiles", ["name", "age"])
+    want = parsed(json.dumps({k: v for k, v in zip(["name", "age"], r) if v is not None})
+                  for _, rs in rows for r in rs if ref.is_adult(r[1]))
+    got = parsed(r.value for r in specs.spec_shadow_entry(spark, folder).collect())
+    assert not (want - got), diff(got, want)
+    assert sum((got - want).values()) <= n_open
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_schema_drift_and_inferred_schema(spark, scale):
+    folder = tables(scale)
+    cat = {c["topic"]: c for c in ref.load(folder, "topic_catalog") if c["payload_format"] == "json"}
+    seen, kinds, corrupt = Counter(), {}, set()
+    for m in ref.distinct_messages(folder):
+        if m["topic"] not in cat or m["value"] is None:
+            continue
+        t = ref.text(m["value"])
+        if ref.strict_kind(t) == "blank":
+            continue
+        if ref.strict_kind(t) != "ok":
+            corrupt.add(m["topic"])
+            continue
+        pairs = []
+        doc = json.loads(t, object_pairs_hook=lambda p: ("obj", p))
+        for o in ([doc] if doc[0:1] == ("obj",) else doc) if isinstance(doc, (tuple, list)) else []:
+            pairs.extend(o[1])
+        for k in {k for k, _ in pairs}:
+            seen[(m["topic"], k)] += 1
+        for k, v in pairs:
+            kind = ("null" if v is None else "boolean" if isinstance(v, bool) else "integer" if isinstance(v, int)
+                    else "fraction" if isinstance(v, float) else "string" if isinstance(v, str)
+                    else "object" if isinstance(v, tuple) else "array")
+            kinds.setdefault((m["topic"], k), set()).add(kind)
+    want = Counter()
+    for topic, c in cat.items():
+        declared = set(c["fields"].split())
+        for (t, k), n in seen.items():
+            if t == topic:
+                want[(t, k, n, k in declared)] += 1
+        for f in declared:
+            if (topic, f) not in seen:
+                want[(topic, f, 0, True)] += 1
+    got = rows_of(archive.json_schema_drift(spark, folder))
+    assert got == want, diff(got, want)
+
+    def typ(ks):
+        ks = ks - {"null"}
+        if not ks:
+            return "string"
+        for name, allowed in [("bigint", {"integer"}), ("double", {"integer", "fraction"}),
+                              ("boolean", {"boolean"}), ("struct", {"object"}), ("array", {"array"})]:
+            if ks <= allowed:
+                return name
+        return "string"
+    schema = Counter((t, k, typ(ks), True) for (t, k), ks in kinds.items())
+    schema.update((t, "_corrupt_record", "string", True) for t in corrupt)
+    got = rows_of(archive.payload_inferred_schema(spark, folder))
+    assert got == schema, diff(got, schema)
