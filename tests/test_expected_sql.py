@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference statements, on the plain and the
+"""Jobs against DuckDB statements of their expected results, on the plain and the
 odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
@@ -43,7 +43,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = tables(scale)
     got = rows_of(job(spark, folder))

@@ -23,6 +23,7 @@ def texts(spark, values, col="payload"):
 
 
 def test_decode_json_cases(spark):
+    # Made-up payloads, malformed ones on purpose.
     cases = {
         '{"name":"a","age":18}': [("a", "18")],
         '{"name":"b"}': [("b", None)],
@@ -86,7 +87,7 @@ def test_legacy_string_comparison(spark):
     assert kept == {"18", " 19", "+20", "18.5", "20."}
 
 
-def test_word_count_fixtures(spark):
+def test_word_count_small_inputs(spark):
     lines = texts(spark, ["hello word", "test", "test", "hello", "demo"], "line")
     assert rows_of(words.word_count(lines)) == Counter(
         {("hello", 2): 1, ("test", 2): 1, ("word", 1): 1, ("demo", 1): 1})
@@ -105,6 +106,7 @@ def test_frequent_words_bounds(spark):
 
 
 def test_strict_json_shape(spark):
+    # Made-up payloads, malformed ones on purpose.
     cases = {
         '{"a":1}': "object", '[{"a":1},{"b":2}]': "objects", "[]": "objects", '{"a":1,"a":2}': "object",
         "{'a':1}": "malformed", '{"a":1} x': "malformed", '﻿{"a":1}': "malformed", '{"a":NaN}': "malformed",
@@ -116,6 +118,7 @@ def test_strict_json_shape(spark):
 
 
 def test_utf8_and_numbers(spark):
+    # Made-up bytes: invalid UTF-8 on purpose.
     df = spark.createDataFrame([(b"a\xffb\xe2\x82",)], "b binary")
     assert df.select(utf8_text(F.col("b"))).first()[0] == b"a\xffb\xe2\x82".decode("utf-8", "replace")
     vals = texts(spark, [" 17 ", "١٧", "+5", "1_0", "x", "\t19\r"], "t")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-import reference as ref
+import expected as ref
 from conftest import tables
 from helpers import diff, rows_of
 from topiq.plans import archive, people, pipelines, specs, streams, words

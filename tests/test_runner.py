@@ -44,6 +44,8 @@ def settings(out):
                               max_files_per_trigger=1)
 
 
+# Made-up messages: a repeated delivery, a non-numeric age and a payload
+# of another topic, on purpose.
 BATCHES = [
     [("user_profiles", 0, 0, '{"name":"a","age":"18"}'), ("user_profiles", 0, 1, '{"name":"b","age":"17.9"}'),
      ("user_profiles", 1, 0, '{"name":"c","age":" 19"}')],

@@ -152,7 +152,7 @@ def user_flat_map_function(spark: SparkSession, tables_dir: str,
     return flat_map_rows(slim, fn, schema)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the tables registered as views under their own
 # names; the tests compare each job with its statement.
 

@@ -150,7 +150,7 @@ def people_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("SELECT file_name, line_no, name, age FROM people")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the tables registered as views under their own
 # names; the tests compare each job with its statement.
 

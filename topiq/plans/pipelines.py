@@ -341,7 +341,7 @@ def message_preview_per_batch(spark: SparkSession, tables_dir: str, seconds: int
         .select("batch_start", "partition", "offset", "key", "value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statement over the tables registered as views under their own
 # names; the tests compare the job with it.
 

@@ -92,7 +92,7 @@ def offset_position_snapshot(spark: SparkSession, tables_dir: str, topics: Seque
     return snap
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statements over the tables registered as views under their own
 # names; the tests compare each job with its statement.
 

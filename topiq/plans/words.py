@@ -87,7 +87,7 @@ def collection_word_count(spark: SparkSession, lines: Sequence[str], partitions:
     return counts
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # DuckDB statement over the tables registered as views under their own
 # names; the tests compare the job with it.
 
