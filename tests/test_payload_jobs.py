@@ -377,3 +377,17 @@ def test_schema_drift_and_inferred_schema(spark, scale):
     schema.update((t, "_corrupt_record", "string", True) for t in corrupt)
     got = rows_of(archive.payload_inferred_schema(spark, folder))
     assert got == schema, diff(got, schema)
+
+
+def test_snapshot_rejects_empty_topic_list(spark):
+    from topiq.plans import positions
+
+    with pytest.raises(ValueError):
+        positions.offset_position_snapshot(spark, tables("sf0.001"), topics=[])
+    snap = positions.offset_position_snapshot(spark, tables("sf0.001"), topics=["user_profiles"]).collect()
+    assert {r.topic for r in snap} == {"user_profiles"}
+
+
+def test_dedupe_rerun_adds_no_rows(spark):
+    first = archive.dedupe_message_archive(spark, tables("sf0.001")).count()
+    assert archive.dedupe_message_archive(spark, tables("sf0.001")).count() == first

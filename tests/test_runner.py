@@ -134,3 +134,23 @@ def test_validation_reasons(spark):
     assert validation_reason(spark, spec(sink="kafka"), topics) == "unknown_sink"
     typed = spec(fields="c1 STRING, c2 DOUBLE", sql_text="select c1 from user_info where c2 > 1")
     assert validation_reason(spark, typed, topics) is None
+
+
+def test_update_mode_sends_changed_words(spark, fresh_dir):
+    from topiq.plans.streams import running_word_count_updates
+    from topiq.streaming.sinks import RowRecorder
+
+    arch = f"{fresh_dir}/archive"
+    write_archive(spark, arch, [[("text_lines", 0, 0, "a b")], [("text_lines", 0, 1, "a")]])
+    recorder = RowRecorder.fresh(f"{fresh_dir}/updates", ["word", "count"])
+    source = runner.archive_stream(spark, arch, max_files_per_trigger=1)
+    running_word_count_updates(spark, arch, recorder, source=source, checkpoint=f"{fresh_dir}/ckpt")
+    rows = sorted((r.word, r["count"]) for r in recorder.read(spark, "word string, count bigint").collect())
+    assert rows == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_starting_offsets_json(spark):
+    pos = spark.createDataFrame([("t", 0, 42), ("t", 1, 7), ("u", 0, 1)], "topic string, partition int, next_offset bigint")
+    assert json.loads(runner.starting_offsets(pos, "t")) == {"t": {"0": 42, "1": 7}}
+    with pytest.raises(ValueError):
+        runner.kafka_stream(spark, "localhost:9092", [])
