@@ -14,6 +14,7 @@ from topiq.functions.text import strip_space, utf8_text
 from topiq.operators import health, offsets, words
 from topiq.operators.decode import decode_delimited, decode_delimited_typed, decode_json, split_strict
 from topiq.operators.encode import encode_rows
+from topiq.operators.joins import small_side
 from topiq.operators.udf import flat_map_rows, map_rows
 from topiq.session import legacy_cast_session
 
@@ -186,3 +187,24 @@ def test_user_functions(spark):
     assert sorted(r.result or "" for r in up.collect()) == ["", "A,B"]
     split = flat_map_rows(df, lambda r: [(p,) for p in (r["payload"] or "").split(",") if p], "part string")
     assert sorted(r.part for r in split.collect()) == ["a", "b"]
+
+
+def test_small_side_broadcasts_only_what_is_counted_small(spark):
+    big = spark.range(5000).select(F.col("id").alias("k"))
+    side = spark.range(10).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    hinted = big.join(small_side(side, max_rows=10), "k")
+    assert "BroadcastHashJoin" in plan(hinted)
+    assert hinted.count() == 10
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unhinted = big.join(small_side(side, max_rows=9), "k")
+        assert "BroadcastHashJoin" not in plan(unhinted)
+        assert unhinted.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topiq.operators.joins import small_side
 from topiq.sources.archive import MESSAGE_ID, distinct_messages, payload_bytes
 from topiq.functions.json import inferred_type
 from topiq.functions.text import utf8_text
@@ -81,11 +82,11 @@ def volume_per_batch(messages: DataFrame, batch_col: str = "batch_start") -> Dat
 def classify_registration(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Messages with ``reason``: null when the catalog declares their topic
     and partition, else ``unknown_topic`` or ``unknown_partition``.  The
-    catalog is configuration, one row per topic, and is broadcast."""
+    catalog is configuration, one row per topic, and is broadcast after a size check."""
     known = catalog.select("topic", "partitions")
     reason = (F.when(F.col("partitions").isNull(), "unknown_topic")
                .when((F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")), "unknown_partition"))
-    return messages.join(F.broadcast(known), "topic", "left").withColumn("reason", reason).drop("partitions")
+    return messages.join(small_side(known), "topic", "left").withColumn("reason", reason).drop("partitions")
 
 
 def unregistered_counts(classified: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiq.operators.joins import small_side
+
 PARTITION_ID = ("topic", "partition")
 
 # Width of the offset buckets that spread one topic partition's offsets
@@ -75,10 +77,10 @@ def resume_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` is ``(consumer, topic, partition, next_offset)``, one row per
     consumer partition; a partition without a start yields nothing, as a
     consumer that starts at the latest offset would.  ``starts`` is bounded
-    by consumers times partitions, so the join broadcasts it.
+    by consumers times partitions, so the join broadcasts it once its size is checked.
     """
     s = starts.select("consumer", *PARTITION_ID, F.col("next_offset").alias("_start"))
-    return (messages.join(F.broadcast(s), list(PARTITION_ID))
+    return (messages.join(small_side(s), list(PARTITION_ID))
                     .where(F.col("offset") >= F.col("_start")).drop("_start"))
 
 
@@ -91,7 +93,7 @@ def consumer_lag(latest: DataFrame, messages: DataFrame) -> DataFrame:
     ends = log_positions(messages).select(*PARTITION_ID, "next_offset").withColumnRenamed(
         "next_offset", "log_end_offset")
     ids = messages.select(*PARTITION_ID, "offset").distinct()
-    pending = (ids.join(F.broadcast(latest.select("consumer", *PARTITION_ID, "next_offset")), list(PARTITION_ID))
+    pending = (ids.join(small_side(latest.select("consumer", *PARTITION_ID, "next_offset")), list(PARTITION_ID))
                   .where(F.col("offset") >= F.col("next_offset"))
                   .groupBy("consumer", *PARTITION_ID).agg(F.count("*").alias("pending_messages")))
     return (latest.join(ends, list(PARTITION_ID), "left")
@@ -120,7 +122,7 @@ def invalid_positions(positions: DataFrame, catalog: DataFrame, messages: DataFr
     reason = (F.when(F.col("partitions").isNull(), "unknown_topic")
                .when((F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")), "unknown_partition")
                .when(F.col("_end").isNotNull() & (F.col("next_offset") > F.col("_end")), "beyond_log_end"))
-    return (saves.join(F.broadcast(known), "topic", "left").join(ends, list(PARTITION_ID), "left")
+    return (saves.join(small_side(known), "topic", "left").join(ends, list(PARTITION_ID), "left")
                  .withColumn("reason", reason).where(F.col("reason").isNotNull())
                  .select("consumer", *PARTITION_ID, "next_offset", "saved_at", "reason"))
 

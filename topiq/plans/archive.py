@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from topiq.functions.batches import batch_start
 from topiq.functions.json import strict_json_shape
 from topiq.operators import health
+from topiq.operators.joins import small_side
 from topiq.operators.udf import flat_map_rows, map_rows
 from topiq.plans.common import catalog, output_dir, write_parquet
 from topiq.sources.archive import MESSAGE_ID, distinct_messages, payload, read_messages, topic_messages
@@ -80,7 +81,7 @@ def json_messages(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
     """Distinct messages of the catalog's JSON topics with their strict
     JSON shape (kind and top-level keys)."""
     topics = health.json_topics(catalog(spark, tables_dir)).select("topic")
-    msgs = read_messages(spark, tables_dir).join(F.broadcast(topics), "topic", "left_semi")
+    msgs = read_messages(spark, tables_dir).join(small_side(topics), "topic", "left_semi")
     slim = distinct_messages(msgs, [*extra, payload().alias("payload")])
     return slim.withColumn("shape", strict_json_shape(F.col("payload")))
 
