@@ -391,3 +391,23 @@ def test_snapshot_rejects_empty_topic_list(spark):
 def test_dedupe_rerun_adds_no_rows(spark):
     first = archive.dedupe_message_archive(spark, tables("sf0.001")).count()
     assert archive.dedupe_message_archive(spark, tables("sf0.001")).count() == first
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fan_out_batch_outputs(spark, scale):
+    folder = tables(scale)
+    batches = {}
+    for m in ref.distinct_messages(folder, "user_profiles"):
+        batches.setdefault(ref.batch_start_us(m["timestamp"], 30), []).append(m)
+    rows, n_open = ref.decoded(folder, "user_profiles", ["name", "age"])
+    adults = Counter()
+    for m, rs in rows:
+        adults[ref.batch_start_us(m["timestamp"], 30)] += sum(ref.is_adult(a) for _, a in rs)
+    got = {r.batch_start: r for r in pipelines.fan_out_batch_outputs(spark, folder).collect()}
+    assert set(got) == {ts(b) for b in batches}
+    for b, ms in batches.items():
+        r = got[ts(b)]
+        assert (r.n_preview, r.n_ranges) == (min(10, len(ms)), len({m["partition"] for m in ms}))
+        assert r.n_results >= adults[b]
+    # Payloads whose decoding is left open may add rows; none may be missing.
+    assert sum(r.n_results for r in got.values()) - sum(adults.values()) <= n_open

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +64,15 @@ def adult_rows(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECOND
     """Decoded profiles passing ``ADULTS_SQL`` under legacy casts.  Runs in
     a child session with ANSI mode off; the caller's session is untouched."""
     legacy = legacy_cast_session(spark)
-    decoded_profiles(legacy, tables_dir, seconds, time_range).createOrReplaceTempView(PROFILES_VIEW)
-    return legacy.sql(ADULTS_SQL)
+    return adults_of(decoded_profiles(legacy, tables_dir, seconds, time_range))
+
+
+def adults_of(decoded: DataFrame) -> DataFrame:
+    """``ADULTS_SQL`` over decoded profiles, registered as view ``user_info``
+    in the session the rows come from -- a legacy cast session
+    (``legacy_cast_session``), so ``age >= 18`` compares the lenient way."""
+    decoded.createOrReplaceTempView(PROFILES_VIEW)
+    return decoded.sparkSession.sql(ADULTS_SQL)
 
 
 # ------------------------------------------------------------ adult profiles
@@ -81,16 +89,23 @@ def publish_adult_profiles(spark: SparkSession, tables_dir: str, seconds: int =
                            first_batch: int | None = None, last_batch: int | None = None) -> str:
     """Replay the adult-profiles pipeline and return its output folder.
 
-    Writes, in order: the ten-payload preview of every batch; the results
-    as JSON-array messages to the ``adult_profiles`` topic archive; then
-    the offset ranges of consumer ``adult-filter``.  ``first_batch`` and
-    ``last_batch`` limit the run to a range of batch ids (a restart).
+    Each batch's messages are read from the archive once: deduplicated,
+    numbered and persisted for the run (blocks lost with an executor are
+    recomputed from the archive).  From them, in order: the ten-payload
+    preview of every batch; the results as JSON-array messages to the
+    ``adult_profiles`` topic archive; then the offset ranges of consumer
+    ``adult-filter``.  ``first_batch`` and ``last_batch`` limit the run to
+    a range of batch ids (a restart).
 
     Outputs carry ``batch_id`` and are stored by segment of
-    ``SEGMENT_BATCHES`` consecutive batches (``write_segments``).
+    ``SEGMENT_BATCHES`` consecutive batches (``write_segments``), so a
+    rerun of a range replaces its own segments and leaves the rest.
     """
+    # The replay runs in a child session with ANSI casts off, where the
+    # configured SQL compares ages the lenient way.
+    legacy = legacy_cast_session(spark)
     root = output_dir(spark, "adult_profiles", tables_dir)
-    ids = topic_batches(spark, tables_dir, PROFILES_TOPIC, seconds, f"{root}/batches")
+    ids = topic_batches(legacy, tables_dir, PROFILES_TOPIC, seconds, f"{root}/batches")
 
     def in_range(df: DataFrame) -> DataFrame:
         if first_batch is not None:
@@ -99,32 +114,35 @@ def publish_adult_profiles(spark: SparkSession, tables_dir: str, seconds: int =
             df = df.where(F.col("batch_id") <= last_batch)
         return df
 
-    msgs = topic_messages(read_messages(spark, tables_dir), PROFILES_TOPIC)
-    span = None
+    msgs = topic_messages(read_messages(legacy, tables_dir), PROFILES_TOPIC)
     if first_batch is not None or last_batch is not None:
         # A restart reads only the time span of its batches: the bounds
         # reach the Parquet scan as timestamp filters.
         lo, hi = in_range(ids).agg(F.min("batch_start"), F.max("batch_start")).first()
         if lo is None:
             return root
-        span = (lo, hi + dt.timedelta(seconds=seconds))
-        msgs = msgs.where((F.col("timestamp") >= F.lit(span[0])) & (F.col("timestamp") < F.lit(span[1])))
-    stamped = msgs.withColumn("batch_start", batch_start(F.col("timestamp"), seconds))
-
-    preview = preview_per_batch(
-        in_range(distinct_messages(stamped, ["batch_start", payload().alias("value")]).join(ids, "batch_start")),
-        "batch_id", ["partition", "offset"], 10)
-    write_segments(preview.select("batch_id", "partition", "offset", "value"), f"{root}/preview")
-
-    adults = in_range(adult_rows(spark, tables_dir, seconds, span).join(ids, "batch_start"))
-    messages = adults.select("batch_id", encoded(adults, ["name", "age"], "array").alias("value"))
-    write_segments(messages, f"{root}/topic={ADULTS_OUT_TOPIC}")
-
-    ranges = offset_ranges(in_range(stamped.select("topic", "partition", "offset", "batch_start")
-                                    .join(ids, "batch_start")), by=["batch_id"])
-    write_segments(ranges.select(F.lit(ADULTS_CONSUMER).alias("consumer"), "batch_id", "topic",
-                                 "partition", "from_offset", "until_offset", "n_messages"),
-                   f"{root}/offsets", ["consumer"])
+        hi = hi + dt.timedelta(seconds=seconds)
+        msgs = msgs.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    stamped = distinct_messages(msgs, [batch_start(F.col("timestamp"), seconds).alias("batch_start"),
+                                       payload().alias("payload")])
+    batches = (in_range(stamped.join(ids, "batch_start"))
+               .select("batch_id", "topic", "partition", "offset", "payload")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        preview = preview_per_batch(batches, "batch_id", ["partition", "offset"], 10)
+        write_segments(preview.select("batch_id", "partition", "offset", F.col("payload").alias("value")),
+                       f"{root}/preview")
+
+        adults = adults_of(decode_json(batches, PROFILE_FIELDS, keep=["batch_id"]))
+        messages = adults.select("batch_id", encoded(adults, ["name", "age"], "array").alias("value"))
+        write_segments(messages, f"{root}/topic={ADULTS_OUT_TOPIC}")
+
+        ranges = offset_ranges(batches, by=["batch_id"])
+        write_segments(ranges.select(F.lit(ADULTS_CONSUMER).alias("consumer"), "batch_id", "topic",
+                                     "partition", "from_offset", "until_offset", "n_messages"),
+                       f"{root}/offsets", ["consumer"])
+    finally:
+        batches.unpersist()
     return root
 
 
