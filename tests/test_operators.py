@@ -172,6 +172,24 @@ def test_latest_positions_and_resets(spark):
     assert resets == [(12, 3)]
 
 
+def test_consumer_time_lag(spark):
+    # Partition 0: offset 6 carries an early producer stamp, and offset 5
+    # is stored twice.  Partition 1 has no messages.
+    msgs = spark.createDataFrame(
+        [("t", 0, 4, "2026-03-02 00:00:10"), ("t", 0, 5, "2026-03-02 00:00:40"),
+         ("t", 0, 5, "2026-03-02 00:00:40"), ("t", 0, 6, "2026-03-02 00:00:20"),
+         ("t", 0, 7, "2026-03-02 00:01:00")],
+        "topic string, partition int, offset bigint, timestamp string"
+    ).withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    latest = spark.createDataFrame(
+        [("read_some", "t", 0, 7), ("read_none", "t", 0, 4), ("read_all", "t", 0, 99), ("idle", "t", 1, 0)],
+        "consumer string, topic string, partition int, next_offset bigint")
+    got = {r.consumer: (r.consumed_until and r.consumed_until.strftime("%M:%S"), r.time_lag_seconds)
+           for r in offsets.consumer_time_lag(latest, msgs).collect()}
+    assert got == {"read_some": ("00:40", 20.0), "read_none": (None, None),
+                   "read_all": ("01:00", 0.0), "idle": (None, None)}
+
+
 def test_hot_key_volume(spark):
     # Made-up keys: one key on most rows, plus a keyless message and a copy.
     rows = [(b"hot", b"xx", "t", 0, i) for i in range(50)] + [(None, None, "t", 1, 0), (b"k", b"y", "t", 1, 1),

@@ -103,6 +103,31 @@ def consumer_lag(latest: DataFrame, messages: DataFrame) -> DataFrame:
                           F.coalesce("pending_messages", F.lit(0)).cast("bigint").alias("pending_messages")))
 
 
+def consumer_time_lag(latest: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per latest position: how far the consumer trails the log in time.
+
+    ``consumed_until`` is the latest timestamp among archived messages
+    below the position (those already read), ``log_latest_at`` the latest
+    timestamp in the partition, and ``time_lag_seconds`` their difference:
+    0 once everything is read, null when nothing was read yet or the
+    partition has no messages.  Maxima are taken over timestamps, not at
+    the highest offset, because producer stamps can run out of offset
+    order.  Copies cannot change a maximum, so no deduplication pass is
+    needed, and the per-partition maxima combine map-side, so a partition
+    holding a third of the log costs one partial row per task.
+    """
+    starts = small_side(latest.select("consumer", *PARTITION_ID, "next_offset"))
+    ts = F.col("timestamp")
+    read = F.when(F.col("offset") < F.col("next_offset"), ts)
+    per = (messages.select(*PARTITION_ID, "offset", "timestamp").join(starts, list(PARTITION_ID))
+                   .groupBy("consumer", *PARTITION_ID)
+                   .agg(F.max(read).alias("consumed_until"), F.max(ts).alias("log_latest_at")))
+    lag = (F.unix_micros("log_latest_at") - F.unix_micros("consumed_until")) / F.lit(1_000_000.0)
+    return (latest.join(per, ["consumer", *PARTITION_ID], "left")
+                  .select("consumer", *PARTITION_ID, "next_offset", "consumed_until", "log_latest_at",
+                          lag.alias("time_lag_seconds")))
+
+
 def position_resets(positions: DataFrame) -> DataFrame:
     """Saves whose ``next_offset`` is below that of the save just before
     (same consumer and partition, ordered by ``saved_at``, then offset)."""

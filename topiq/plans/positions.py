@@ -44,6 +44,13 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.consumer_lag(latest, read_messages(spark, tables_dir))
 
 
+def consumer_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer partition: the latest time read, the latest time in the
+    log, and the gap between them in seconds."""
+    latest = offsets.latest_positions(positions(spark, tables_dir), catalog(spark, tables_dir))
+    return offsets.consumer_time_lag(latest, read_messages(spark, tables_dir))
+
+
 def position_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved positions that moved backwards from the previous save."""
     return offsets.position_resets(positions(spark, tables_dir))
@@ -136,6 +143,17 @@ FROM latest l LEFT JOIN ends e USING (topic, "partition")
      LEFT JOIN pending p USING (consumer, topic, "partition")
 """
 
+CONSUMER_TIME_LAG_SQL = LATEST_POSITIONS_CTE + """
+, per AS (
+  SELECT l.consumer, l.topic, l."partition",
+         max(CASE WHEN m."offset" < l.next_offset THEN m."timestamp" END) AS consumed_until,
+         max(m."timestamp") AS log_latest_at
+  FROM latest l JOIN messages m ON m.topic = l.topic AND m."partition" = l."partition" GROUP BY ALL)
+SELECT l.consumer, l.topic, l."partition", l.next_offset, p.consumed_until, p.log_latest_at,
+       (epoch_us(p.log_latest_at) - epoch_us(p.consumed_until)) / 1e6 AS time_lag_seconds
+FROM latest l LEFT JOIN per p USING (consumer, topic, "partition")
+"""
+
 POSITION_RESETS_SQL = """
 WITH saves AS (SELECT DISTINCT consumer, topic, "partition", saved_at, next_offset FROM consumer_positions),
 ordered AS (
