@@ -262,13 +262,17 @@ def three_column_json_stream(spark: SparkSession, tables_dir: str, seconds: int
     return spark.read.parquet(f"{path}/topic=row_events_copy").select("value")
 
 
-def pair_state_quoted_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """pair_state decoded to ``c1, c2`` and published to ``pairs_out`` as a
-    JSON string holding a JSON object; tombstones give nothing."""
-    rows = decode_json(topic_payloads(spark, tables_dir, "pair_state"), "c1 c2")
-    path = f"{output_dir(spark, 'pair_state_quoted_stream', tables_dir)}/topic=pairs_out"
-    write_parquet(encode_rows(rows, "quoted"), path)
-    return spark.read.parquet(path)
+def pair_state_quoted_stream(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """pair_state decoded to ``c1, c2`` and published per 30-second batch to
+    ``pairs_out``, each row as a JSON string holding a JSON object;
+    tombstones give nothing.  Returns the published payloads."""
+    path = output_dir(spark, "pair_state_quoted_stream", tables_dir)
+    ids = topic_batches(spark, tables_dir, "pair_state", seconds, f"{path}/batches")
+    p = topic_payloads(spark, tables_dir, "pair_state", batch_seconds=seconds)
+    rows = decode_json(p, "c1 c2", keep=["batch_start"]).join(ids, "batch_start")
+    out = rows.select("batch_id", encoded(rows, ["c1", "c2"], "quoted").alias("value"))
+    write_segments(out, f"{path}/topic=pairs_out")
+    return spark.read.parquet(f"{path}/topic=pairs_out").select("value")
 
 
 CSV_TOPIC = "csv_rows"
