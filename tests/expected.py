@@ -168,6 +168,31 @@ def strict_kind(t: str | None) -> str:
     return "malformed"
 
 
+def value_kind(v) -> str:
+    return ("null" if v is None else "boolean" if isinstance(v, bool) else "integer" if isinstance(v, int)
+            else "fraction" if isinstance(v, float) else "string" if isinstance(v, str)
+            else "object" if isinstance(v, tuple) else "array")
+
+
+def top_level_pairs(t: str) -> list[tuple[str, str]]:
+    """(key, value kind) of every top-level pair of a strict-JSON object or
+    of the objects of an array; repeated keys all count."""
+    doc = json.loads(t, object_pairs_hook=lambda p: ("obj", p))
+    objects = [doc] if isinstance(doc, tuple) else doc if isinstance(doc, list) else []
+    return [(k, value_kind(v)) for o in objects for k, v in o[1]]
+
+
+def inferred_type(kinds: set[str]) -> str:
+    kinds = kinds - {"null"}
+    if not kinds:
+        return "string"
+    for name, allowed in [("bigint", {"integer"}), ("double", {"integer", "fraction"}),
+                          ("boolean", {"boolean"}), ("struct", {"object"}), ("array", {"array"})]:
+        if kinds <= allowed:
+            return name
+    return "string"
+
+
 def per_batch(items, seconds: int, key):
     groups = defaultdict(list)
     for m, v in items:

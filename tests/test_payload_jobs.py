@@ -341,16 +341,10 @@ def test_schema_drift_and_inferred_schema(spark, scale):
         if ref.strict_kind(t) != "ok":
             corrupt.add(m["topic"])
             continue
-        pairs = []
-        doc = json.loads(t, object_pairs_hook=lambda p: ("obj", p))
-        for o in ([doc] if doc[0:1] == ("obj",) else doc) if isinstance(doc, (tuple, list)) else []:
-            pairs.extend(o[1])
+        pairs = ref.top_level_pairs(t)
         for k in {k for k, _ in pairs}:
             seen[(m["topic"], k)] += 1
-        for k, v in pairs:
-            kind = ("null" if v is None else "boolean" if isinstance(v, bool) else "integer" if isinstance(v, int)
-                    else "fraction" if isinstance(v, float) else "string" if isinstance(v, str)
-                    else "object" if isinstance(v, tuple) else "array")
+        for k, kind in pairs:
             kinds.setdefault((m["topic"], k), set()).add(kind)
     want = Counter()
     for topic, c in cat.items():
@@ -364,16 +358,7 @@ def test_schema_drift_and_inferred_schema(spark, scale):
     got = rows_of(archive.json_schema_drift(spark, folder))
     assert got == want, diff(got, want)
 
-    def typ(ks):
-        ks = ks - {"null"}
-        if not ks:
-            return "string"
-        for name, allowed in [("bigint", {"integer"}), ("double", {"integer", "fraction"}),
-                              ("boolean", {"boolean"}), ("struct", {"object"}), ("array", {"array"})]:
-            if ks <= allowed:
-                return name
-        return "string"
-    schema = Counter((t, k, typ(ks), True) for (t, k), ks in kinds.items())
+    schema = Counter((t, k, ref.inferred_type(ks), True) for (t, k), ks in kinds.items())
     schema.update((t, "_corrupt_record", "string", True) for t in corrupt)
     got = rows_of(archive.payload_inferred_schema(spark, folder))
     assert got == schema, diff(got, schema)
@@ -411,3 +396,26 @@ def test_fan_out_batch_outputs(spark, scale):
         assert r.n_results >= adults[b]
     # Payloads whose decoding is left open may add rows; none may be missing.
     assert sum(r.n_results for r in got.values()) - sum(adults.values()) <= n_open
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_people_inferred_schema(spark, scale):
+    lines = {}
+    for r in ref.load(tables(scale), "landed_lines"):
+        if r["file_name"].startswith("landing/people/") and r["file_name"].endswith(".json"):
+            lines[(r["file_name"], r["line_no"])] = r["line"].removeprefix("\ufeff")
+    kinds, corrupt = {}, False
+    for t in lines.values():
+        kind = ref.strict_kind(t)
+        if kind == "blank":
+            continue
+        if kind != "ok":
+            corrupt = True
+            continue
+        for k, v in ref.top_level_pairs(t):
+            kinds.setdefault(k, set()).add(v)
+    want = Counter((k, ref.inferred_type(ks), True) for k, ks in kinds.items())
+    if corrupt:
+        want[("_corrupt_record", "string", True)] += 1
+    got = rows_of(people.people_inferred_schema(spark, tables(scale)))
+    assert got == want, diff(got, want)

@@ -117,7 +117,7 @@ def _shape(text: str | None) -> tuple[str, list[str] | None, list[dict] | None]:
 
 
 @F.pandas_udf(SHAPE_TYPE)
-def strict_json_shape(text: pd.Series) -> pd.DataFrame:
+def _strict_json_shape(text: pd.Series) -> pd.DataFrame:
     """Classify payloads under strict JSON (RFC 8259: double quotes only,
     no NaN, no trailing text, no byte-order mark; repeated keys allowed).
 
@@ -135,6 +135,15 @@ def strict_json_shape(text: pd.Series) -> pd.DataFrame:
                          "fields": [s[2] for s in shapes]})
 
 
+# The helper is deterministic, but declared otherwise so that Spark runs it
+# exactly where it is placed.  As a deterministic expression, a filter on
+# its result over deduplicated payloads is pushed below the deduplication
+# shuffle, and the Python helper then runs on every stored copy before the
+# shuffle and again on each distinct payload after it.
+strict_json_shape = _strict_json_shape.asNondeterministic()
+strict_json_shape.__doc__ = _strict_json_shape.__doc__
+
+
 def is_well_formed(shape: Column) -> Column:
     return shape["kind"].isin("object", "objects")
 

@@ -134,11 +134,16 @@ def inferred_schema(shaped: DataFrame, by: list[str]) -> DataFrame:
     of arrays' objects), typed from the kinds of its values, plus
     ``_corrupt_record`` where some non-blank payload is not an object or
     an array of objects.  Every column is nullable."""
-    objects = shaped.where(F.col("shape.kind").isin("object", "objects"))
-    per_key = (objects.select(*by, F.explode("shape.fields").alias("f"))
-                      .groupBy(*by, F.col("f.key").alias("column_name"))
-                      .agg(F.collect_set("f.kind").alias("kinds")))
-    columns = per_key.select(*by, "column_name", inferred_type(F.col("kinds")).alias("data_type"))
-    corrupt = (shaped.where(F.col("shape.kind").isin("malformed", "other")).select(*by).distinct()
-                     .select(*by, F.lit("_corrupt_record").alias("column_name"), F.lit("string").alias("data_type")))
-    return columns.unionByName(corrupt).withColumn("nullable", F.lit(True))
+    # One pass over the shaped rows: an object contributes its (key, value
+    # kind) pairs, a payload of another shape one corrupt-record marker.
+    kind = F.col("shape.kind")
+    fields = F.transform("shape.fields", lambda f: F.struct(f["key"].alias("key"), f["kind"].alias("kind"),
+                                                            F.lit(False).alias("corrupt")))
+    marker = F.array(F.struct(F.lit("_corrupt_record").alias("key"), F.lit("string").alias("kind"),
+                              F.lit(True).alias("corrupt")))
+    entries = F.when(kind.isin("object", "objects"), fields).when(kind.isin("malformed", "other"), marker)
+    per_key = (shaped.select(*by, F.explode(entries).alias("e"))
+                     .groupBy(*by, F.col("e.key").alias("column_name"), F.col("e.corrupt").alias("corrupt"))
+                     .agg(F.collect_set("e.kind").alias("kinds")))
+    data_type = F.when(F.col("corrupt"), F.lit("string")).otherwise(inferred_type(F.col("kinds")))
+    return per_key.select(*by, "column_name", data_type.alias("data_type"), F.lit(True).alias("nullable"))
