@@ -226,3 +226,13 @@ def test_small_side_broadcasts_only_what_is_counted_small(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_batch_numbers_across_slices(spark):
+    # Starts in three one-hour slices, one slice without any start between them.
+    stamps = ["2026-03-02 00:00:00", "2026-03-02 00:30:00", "2026-03-02 00:59:30",
+              "2026-03-02 02:00:00", "2026-03-02 02:00:30", "2026-03-02 03:15:00"]
+    df = spark.createDataFrame([(s,) for s in stamps + stamps[:2]], "s string").select(
+        F.col("s").cast("timestamp").alias("batch_start"))
+    got = sorted((str(r.batch_start), r.batch_id) for r in batch_numbers(df, slice_seconds=3600).collect())
+    assert got == [(s, i) for i, s in enumerate(stamps)]

@@ -27,17 +27,34 @@ def with_batch_start(df: DataFrame, seconds: int, ts_col: str = "timestamp",
     return df.withColumn(out_col, batch_start(F.col(ts_col), seconds))
 
 
-def batch_numbers(df: DataFrame, batch_col: str = "batch_start", id_col: str = "batch_id") -> DataFrame:
+# Batches are numbered in time slices of this width, one task per slice.
+# A slice holds at most one batch start per batch width, so at most
+# 86,400 starts even with one-second batches.
+NUMBERING_SLICE_SECONDS = 86_400
+
+
+def batch_numbers(df: DataFrame, batch_col: str = "batch_start", id_col: str = "batch_id",
+                  slice_seconds: int = NUMBERING_SLICE_SECONDS) -> DataFrame:
     """``(batch_col, id_col)``: batches that hold rows, numbered 0, 1, ... in time order.
 
-    Only the distinct batch starts are ranked, so the single ordered task
-    sees one row per batch (bounded by the time span divided by the batch
-    width), never the messages themselves.
+    Only the distinct batch starts are ranked, never the rows themselves,
+    and not in one task: starts are ranked within fixed time slices (one
+    task each), and each slice adds the number of starts in the slices
+    before it, taken from a table of one row per slice.  Rows without a
+    batch start get no number.
     """
-    starts = df.select(batch_col).distinct()
-    return starts.select(
-        batch_col, (F.row_number().over(Window.orderBy(batch_col)) - 1).cast("bigint").alias(id_col)
-    )
+    starts = df.select(batch_col).where(F.col(batch_col).isNotNull()).distinct()
+    slice_id = F.floor(F.unix_micros(F.col(batch_col)) / F.lit(slice_seconds * 1_000_000)).cast("bigint")
+    in_slice = Window.partitionBy("_slice")
+    ranked = (starts.withColumn("_slice", slice_id)
+                    .withColumn("_rank", F.row_number().over(in_slice.orderBy(batch_col)))
+                    .withColumn("_size", F.count("*").over(in_slice)))
+    # One row per slice (bounded by the time span over the slice width),
+    # so the running total and its broadcast stay small.
+    sizes = ranked.select("_slice", "_size").distinct()
+    before = sizes.select("_slice", (F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")).alias("_before"))
+    return (ranked.join(F.broadcast(before), "_slice")
+                  .select(batch_col, (F.col("_before") + F.col("_rank") - 1).cast("bigint").alias(id_col)))
 
 
 def number_batches(df: DataFrame, batch_col: str = "batch_start", id_col: str = "batch_id") -> DataFrame:

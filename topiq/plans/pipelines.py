@@ -44,10 +44,13 @@ BATCH_SECONDS = 30
 def topic_batches(spark: SparkSession, tables_dir: str, topic: str, seconds: int, path: str) -> DataFrame:
     """Number the ``seconds``-wide batches holding messages of ``topic`` and
     keep the (small) numbering as a table, so every output of the replay
-    joins the same ids."""
+    joins the same ids.  The distinct batch starts are written first, so
+    the numbering reads that small table instead of scanning the archive
+    once per pass."""
     msgs = topic_messages(read_messages(spark, tables_dir), topic).select(
         batch_start(F.col("timestamp"), seconds).alias("batch_start"))
-    write_parquet(batch_numbers(msgs), path)
+    write_parquet(msgs.distinct(), f"{path}_starts")
+    write_parquet(batch_numbers(spark.read.parquet(f"{path}_starts")), path)
     return spark.read.parquet(path)
 
 
