@@ -419,3 +419,59 @@ def test_people_inferred_schema(spark, scale):
         want[("_corrupt_record", "string", True)] += 1
     got = rows_of(people.people_inferred_schema(spark, tables(scale)))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_payload_size_quantiles_within_rank_error(spark, scale):
+    sizes = {}
+    for m in ref.distinct_messages(tables(scale)):
+        if m["value"] is not None:
+            sizes.setdefault(m["topic"], []).append(len(m["value"]))
+    got = {r.topic: r for r in archive.payload_size_quantiles(spark, tables(scale)).collect()}
+    assert set(got) == set(sizes)
+    for topic, values in sizes.items():
+        values.sort()
+        n, r = len(values), got[topic]
+        assert (r.n_messages, r.max_bytes) == (n, values[-1])
+        for q, est in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            below = sum(v < est for v in values)
+            at_most = sum(v <= est for v in values)
+            # Some rank the estimate holds lies within 1% of the target rank.
+            assert below - 0.01 * n <= q * n <= at_most + 0.01 * n, (topic, q, est)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_keys_within_three_percent(spark, scale):
+    exact = {}
+    for m in ref.distinct_messages(tables(scale)):
+        if m["key"] is not None:
+            exact.setdefault((m["topic"], m["timestamp"].date()), set()).add(bytes(m["key"]))
+    got = {(r.topic, r.day): r.distinct_keys for r in archive.distinct_keys_approx(spark, tables(scale)).collect()}
+    assert set(got) == set(exact)
+    for k, keys in exact.items():
+        assert abs(got[k] - len(keys)) <= 0.03 * len(keys), (k, got[k], len(keys))
+
+
+def test_user_functions_over_the_archive(spark):
+    folder = tables("odd")
+    msgs = ref.distinct_messages(folder)
+    want = Counter((m["topic"], m["partition"], m["offset"], None if m["value"] is None else ref.text(m["value"]).upper())
+                   for m in msgs)
+    assert rows_of(archive.user_row_function(spark, folder)) == want
+    want = Counter((m["topic"], m["partition"], m["offset"], i, part) for m in msgs if m["value"] is not None
+                   for i, part in enumerate(ref.text(m["value"]).split(",")))
+    assert rows_of(archive.user_flat_map_function(spark, folder)) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_batch_json_file_sink(spark, scale):
+    folder = tables(scale)
+    starts = sorted({ref.batch_start_us(m["timestamp"], 30) for m in ref.distinct_messages(folder, "user_profiles")})
+    ids = {b: i for i, b in enumerate(starts)}
+    rows, n_open = ref.decoded(folder, "user_profiles", ["name", "age"])
+    want = Counter((ids[ref.batch_start_us(m["timestamp"], 30)], n, a)
+                   for m, rs in rows for n, a in rs if ref.is_adult(a))
+    got = rows_of(pipelines.batch_json_file_sink(spark, folder))
+    # Payloads whose decoding is left open may add rows; none may be missing.
+    assert not (want - got), diff(got, want)
+    assert sum((got - want).values()) <= n_open
