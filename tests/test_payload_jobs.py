@@ -475,3 +475,34 @@ def test_batch_json_file_sink(spark, scale):
     # Payloads whose decoding is left open may add rows; none may be missing.
     assert not (want - got), diff(got, want)
     assert sum((got - want).values()) <= n_open
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_spec_validation_order_of_checks(spark, scale):
+    folder = tables(scale)
+    topics = {c["topic"] for c in ref.load(folder, "topic_catalog")}
+
+    def first_static_failure(s):
+        if not s["enabled"]:
+            return "disabled"
+        if s["source_topic"] not in topics:
+            return "unknown_topic"
+        if s["decode"] not in ("json", "delimited_strict", "delimited_lenient", "text"):
+            return "unknown_decoder"
+        if not s["fields"].strip():
+            return "no_fields"
+        return None
+
+    got = {r.spec_id: r for r in specs.spec_validation(spark, folder).collect()}
+    for s in ref.load(folder, "pipeline_specs"):
+        r = got[s["spec_id"]]
+        assert r.valid == (r.reason is None)
+        static = first_static_failure(s)
+        if static is not None:
+            assert r.reason == static, s["spec_id"]
+        elif r.reason != "bad_sql":
+            sink_ok = s["sink"] in ("topic", "json_files", "console")
+            assert r.reason == (None if sink_ok else "unknown_sink"), s["spec_id"]
+    if scale == "sf0.01":
+        # The specification table carries invalid specs of each of these kinds.
+        assert {"bad_sql", "unknown_topic", "no_fields", "unknown_decoder"} <= {r.reason for r in got.values()}
