@@ -17,16 +17,16 @@ from topiq.streaming.sinks import TopicSink
 
 
 def write_archive(spark, folder, batches):
-    """Write each batch of (topic, partition, offset, payload) as its own
-    messages file, in order, so a file stream reads one per trigger."""
+    """Write each batch of (topic, partition, offset, payload[, stamp]) as
+    its own messages file, in order, so a file stream reads one per trigger."""
     os.makedirs(folder, exist_ok=True)
     schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
                         ("partition", pa.int32()), ("offset", pa.int64()),
                         ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
     stamp = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     for i, rows in enumerate(batches):
-        cols = list(zip(*[(None, None if p is None else p.encode(), t, part, off, stamp, 0)
-                          for t, part, off, p in rows]))
+        cols = list(zip(*[(None, None if p is None else p.encode(), t, part, off, (ts or [stamp])[0], 0)
+                          for t, part, off, p, *ts in rows]))
         pq.write_table(pa.table(cols, schema=schema), f"{folder}/messages-{i:03d}.parquet")
         time.sleep(0.05)
 
@@ -154,3 +154,21 @@ def test_starting_offsets_json(spark):
     assert json.loads(runner.starting_offsets(pos, "t")) == {"t": {"0": 42, "1": 7}}
     with pytest.raises(ValueError):
         runner.kafka_stream(spark, "localhost:9092", [])
+
+
+def test_stream_drops_copies_but_keeps_old_stamps(spark, fresh_dir):
+    from topiq.plans.streams import running_word_count_updates
+    from topiq.streaming.sinks import RowRecorder
+
+    # Made-up lines: the second file repeats message 1; the second and
+    # third add messages stamped two weeks before the first file's.
+    new, old = (dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc), dt.datetime(2026, 2, 20, tzinfo=dt.timezone.utc))
+    arch = f"{fresh_dir}/archive"
+    write_archive(spark, arch, [[("text_lines", 0, 0, "a", new), ("text_lines", 0, 1, "b", new)],
+                                [("text_lines", 0, 1, "b", new), ("text_lines", 0, 2, "c", old)],
+                                [("text_lines", 0, 3, "d", old)]])
+    recorder = RowRecorder.fresh(f"{fresh_dir}/updates", ["word", "count"])
+    source = runner.archive_stream(spark, arch, max_files_per_trigger=1)
+    running_word_count_updates(spark, arch, recorder, source=source, checkpoint=f"{fresh_dir}/ckpt")
+    rows = sorted((r.word, r["count"]) for r in recorder.read(spark, "word string, count bigint").collect())
+    assert rows == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
