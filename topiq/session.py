@@ -64,3 +64,29 @@ def legacy_cast_session(spark: SparkSession) -> SparkSession:
     child.conf.set("spark.sql.ansi.enabled", "false")
     child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     return child
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Spark's default state store keeps every key in executor memory; RocksDB
+# keeps state on local disk, snapshotted to the checkpoint folder, so a
+# running count over a large vocabulary does not grow the heap.
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A child session for stateful streaming queries (running counts,
+    deduplication): the RocksDB state store unless the caller's session
+    names another provider.  A query restarted on its checkpoint keeps the
+    provider it started with."""
+    child = spark.newSession()
+    child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return with_state_store(child, spark)
+
+
+def with_state_store(child: SparkSession, parent: SparkSession) -> SparkSession:
+    """Set ``child``'s state store: the parent's provider if it names one
+    other than Spark's default, else RocksDB."""
+    chosen = parent.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE)
+    child.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE if chosen == DEFAULT_STATE_STORE else chosen)
+    return child
