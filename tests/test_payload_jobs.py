@@ -455,8 +455,8 @@ def test_distinct_keys_within_three_percent(spark, scale):
 def test_user_functions_over_the_archive(spark):
     folder = tables("odd")
     msgs = ref.distinct_messages(folder)
-    want = Counter((m["topic"], m["partition"], m["offset"], None if m["value"] is None else ref.text(m["value"]).upper())
-                   for m in msgs)
+    want = Counter((m["topic"], m["partition"], m["offset"],
+                    None if m["value"] is None else ref.text(m["value"]).upper()) for m in msgs)
     assert rows_of(archive.user_row_function(spark, folder)) == want
     want = Counter((m["topic"], m["partition"], m["offset"], i, part) for m in msgs if m["value"] is not None
                    for i, part in enumerate(ref.text(m["value"]).split(",")))
