@@ -172,3 +172,12 @@ def test_stream_drops_copies_but_keeps_old_stamps(spark, fresh_dir):
     running_word_count_updates(spark, arch, recorder, source=source, checkpoint=f"{fresh_dir}/ckpt")
     rows = sorted((r.word, r["count"]) for r in recorder.read(spark, "word string, count bigint").collect())
     assert rows == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
+
+
+def test_specs_of_one_consumer_run_in_separate_waves():
+    from topiq.plans.specs import consumer_waves
+
+    specs = [spec(name="a", consumer="x"), spec(name="b", consumer="y"), spec(name="c", consumer="x"),
+             spec(name="d", consumer="x"), spec(name="e", consumer="z")]
+    waves = [[s.name for s in wave] for wave in consumer_waves(specs)]
+    assert waves == [["a", "b", "e"], ["c"], ["d"]]
