@@ -236,3 +236,18 @@ def test_batch_numbers_across_slices(spark):
         F.col("s").cast("timestamp").alias("batch_start"))
     got = sorted((str(r.batch_start), r.batch_id) for r in batch_numbers(df, slice_seconds=3600).collect())
     assert got == [(s, i) for i, s in enumerate(stamps)]
+
+
+def test_child_sessions_start_from_runtime_settings(spark):
+    from topiq.session import ROCKSDB_STATE_STORE, STATE_STORE_CONF, stateful_session
+
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        legacy, stateful = legacy_cast_session(spark), stateful_session(spark)
+        assert legacy.conf.get("spark.sql.shuffle.partitions") == "11"
+        assert stateful.conf.get("spark.sql.shuffle.partitions") == "11"
+        assert legacy.conf.get("spark.sql.ansi.enabled") == "false"
+        assert stateful.conf.get(STATE_STORE_CONF) == ROCKSDB_STATE_STORE
+        assert spark.conf.get("spark.sql.ansi.enabled") != "false"
+    finally:
+        spark.conf.unset("spark.sql.shuffle.partitions")

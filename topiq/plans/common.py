@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiq.functions.batches import batch_start
-from topiq.session import job_dir
+from topiq.session import child_session, job_dir
 from topiq.sources.archive import distinct_messages, payload, read_messages, topic_messages
 from topiq.sources.tables import read_if_exists, read_table
 
@@ -58,7 +58,7 @@ def read_json_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
     per folder; capping that job at the cluster's parallelism keeps ten
     thousand tiny folders from turning into ten thousand tasks.  The cap
     is set on a child session, leaving the caller's settings alone."""
-    session = spark.newSession()
+    session = child_session(spark)
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
                      str(spark.sparkContext.defaultParallelism))
     return session.read.schema(schema).json(path)

@@ -53,6 +53,19 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/topiq-{LAYOUT}/{namespace}/{job}/{digest}"
 
 
+def child_session(spark: SparkSession) -> SparkSession:
+    """A new session that starts from the caller's runtime settings
+    (shuffle partitions, adaptive execution, time zone, this library's own
+    keys) but keeps its own temp views and settings, so what a job
+    changes on it never reaches the caller.  ``newSession()`` alone would
+    start from the application's settings and drop those set at runtime."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            child.conf.set(key, value)
+    return child
+
+
 def legacy_cast_session(spark: SparkSession) -> SparkSession:
     """A child session with ANSI mode off, for configured SQL that compares
     strings with numbers the lenient way ('18.5' >= 18 holds, 'abc' is null).
@@ -60,9 +73,8 @@ def legacy_cast_session(spark: SparkSession) -> SparkSession:
     The caller's session keeps its own settings; temp views registered in
     the child stay private to it.
     """
-    child = spark.newSession()
+    child = child_session(spark)
     child.conf.set("spark.sql.ansi.enabled", "false")
-    child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     return child
 
 
@@ -79,9 +91,7 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     deduplication): the RocksDB state store unless the caller's session
     names another provider.  A query restarted on its checkpoint keeps the
     provider it started with."""
-    child = spark.newSession()
-    child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    return with_state_store(child, spark)
+    return with_state_store(child_session(spark), spark)
 
 
 def with_state_store(child: SparkSession, parent: SparkSession) -> SparkSession:
