@@ -251,3 +251,21 @@ def test_child_sessions_start_from_runtime_settings(spark):
         assert spark.conf.get("spark.sql.ansi.enabled") != "false"
     finally:
         spark.conf.unset("spark.sql.shuffle.partitions")
+
+
+def test_scan_text_and_json_files(spark, fresh_dir):
+    from topiq.operators.decode import describe_schema
+    from topiq.sources.files import scan_json, scan_text
+
+    # Made-up files: a blank line, a missing key and a null age on purpose.
+    with open(f"{fresh_dir}/lines.txt", "w") as f:
+        f.write("hello world\n\nhello\n")
+    with open(f"{fresh_dir}/people.json", "w") as f:
+        f.write('{"name":"Michael"}\n{"name":"Andy","age":30}\n{"name":"Justin","age":null}\n')
+    assert [r.value for r in scan_text(spark, f"{fresh_dir}/lines.txt").collect()] == ["hello world", "", "hello"]
+    people = scan_json(spark, f"{fresh_dir}/people.json")
+    assert sorted((r.name, r.age) for r in people.collect()) == [("Andy", 30), ("Justin", None), ("Michael", None)]
+    assert sorted(tuple(r) for r in describe_schema(spark, people.schema).collect()) == [
+        ("age", "bigint", True), ("name", "string", True)]
+    typed = scan_json(spark, f"{fresh_dir}/people.json", "name string, age string")
+    assert sorted((r.name, r.age) for r in typed.collect()) == [("Andy", "30"), ("Justin", None), ("Michael", None)]
