@@ -269,3 +269,55 @@ def test_scan_text_and_json_files(spark, fresh_dir):
         ("age", "bigint", True), ("name", "string", True)]
     typed = scan_json(spark, f"{fresh_dir}/people.json", "name string, age string")
     assert sorted((r.name, r.age) for r in typed.collect()) == [("Andy", "30"), ("Justin", None), ("Michael", None)]
+
+
+def test_decode_json_matches_reference_on_generated_payloads(spark):
+    import random
+
+    import expected as ref
+
+    rng = random.Random(7)
+
+    def value(depth=0):
+        kind = rng.choice(["str", "str", "int", "float", "bool", "null", "nested" if depth < 2 else "str"])
+        if kind == "str":
+            return "".join(rng.choice("aZ 9'\"\\/é中\t") for _ in range(rng.randint(0, 6)))
+        if kind == "int":
+            return rng.choice([0, -1, 18, 17, 2**31, -(2**40), rng.randint(-10**6, 10**6)])
+        if kind == "float":
+            return round(rng.uniform(-1e4, 1e4), rng.randint(0, 4))
+        if kind == "bool":
+            return rng.random() < 0.5
+        if kind == "null":
+            return None
+        return rng.choice([{"k": value(depth + 1)}, [value(depth + 1), value(depth + 1)]])
+
+    def obj():
+        keys = rng.sample(["name", "age", "Name", "nick", "x"], rng.randint(0, 4))
+        return {k: value() for k in keys}
+
+    payloads = []
+    for _ in range(400):
+        shape = rng.random()
+        doc = obj() if shape < 0.7 else [obj() for _ in range(rng.randint(0, 3))] if shape < 0.9 else value()
+        payloads.append(json.dumps(doc, ensure_ascii=rng.random() < 0.5))
+    # Made-up payloads; a few are cut short on purpose to be malformed.
+    payloads += [p[: len(p) // 2] for p in payloads[:20] if len(p) > 4]
+    want = Counter()
+    for p in payloads:
+        try:
+            want.update(ref.json_rows(p, ["name", "age"]))
+        except ref.LeftOpen:
+            continue
+    open_ = [p for p in payloads if _left_open(ref, p)]
+    df = texts(spark, [p for p in payloads if p not in open_])
+    got = Counter(tuple(r) for r in decode_json(df, "name age").collect())
+    assert got == want, (got - want, want - got)
+
+
+def _left_open(ref, payload):
+    try:
+        ref.json_rows(payload, ["name", "age"])
+        return False
+    except ref.LeftOpen:
+        return True
