@@ -321,3 +321,21 @@ def _left_open(ref, payload):
         return False
     except ref.LeftOpen:
         return True
+
+
+@pytest.mark.parametrize("sep", [",", "|"])
+def test_delimited_matches_python_split_on_generated_lines(spark, sep):
+    import random
+
+    rng = random.Random(11)
+    # Made-up lines with separators, quotes, padding, tabs, carriage
+    # returns and regular-expression characters.
+    alphabet = "ab ,|\t\"'\r中é.*+?$^()[]{}\\"
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    names = ["c1", "c2", "c3"]
+    want = Counter()
+    for t in lines:
+        parts = t.split(sep)
+        want[(len(parts), *[parts[i] if i < len(parts) else None for i in range(3)])] += 1
+    got = Counter(tuple(r) for r in decode_delimited(texts(spark, lines), names, sep=sep).collect())
+    assert got == want, (got - want, want - got)
