@@ -3,8 +3,7 @@ odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from conftest import tables
-from helpers import diff, duck_rows, rows_of
+from helpers import diff, duck_rows, rows_of, tables
 from topiq.plans import archive, people, pipelines, positions, words
 
 TABLES = ["messages", "consumer_positions", "landed_lines", "topic_catalog", "pipeline_specs"]

@@ -7,8 +7,7 @@ from collections import Counter
 import pytest
 
 import expected as ref
-from conftest import tables
-from helpers import diff, rows_of
+from helpers import diff, rows_of, tables
 from topiq.plans import archive, people, pipelines, specs, streams, words
 
 SCALES = ["sf0.01", "odd"]

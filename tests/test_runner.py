@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 import time
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -181,3 +182,30 @@ def test_specs_of_one_consumer_run_in_separate_waves():
              spec(name="d", consumer="x"), spec(name="e", consumer="z")]
     waves = [[s.name for s in wave] for wave in consumer_waves(specs)]
     assert waves == [["a", "b", "e"], ["c"], ["d"]]
+
+
+@pytest.mark.parametrize("lost_batch", [1, 2])
+def test_restart_after_offsets_were_written_repeats_the_batch(spark, fresh_dir, lost_batch):
+    """A run that dies after a batch's offsets are saved, but before Spark commits the batch, publishes it again."""
+    archive = f"{fresh_dir}/archive"
+    write_archive(spark, archive, [[("user_profiles", 0, b, f'{{"name": "n{b}", "age": "30"}}')] for b in range(3)])
+    s = spec(start_from="saved")
+    st = settings(fresh_dir)
+    runner.run(spark, s, st, archive_dir=archive)
+    whole = sorted((r.batch_id, r.value) for r in st.topic_sink.read(spark, "adult_profiles").collect())
+    for batch in range(lost_batch, 3):  # what a crash at that moment leaves: no commit of this batch, nothing of later ones
+        for name in (f"{batch}", f".{batch}.crc"):
+            Path(f"{st.checkpoint(s)}/commits/{name}").unlink(missing_ok=True)
+            if batch > lost_batch:
+                Path(f"{st.checkpoint(s)}/offsets/{name}").unlink(missing_ok=True)
+    runner.run(spark, s, st, archive_dir=archive)
+    assert sorted((r.batch_id, r.value) for r in st.topic_sink.read(spark, "adult_profiles").collect()) == whole
+    assert len(whole) == 3
+
+
+def test_published_messages_have_ids_of_their_own(spark, fresh_dir):
+    sink = TopicSink(archive_dir=fresh_dir)
+    for batch in range(2):
+        sink.write_batch(spark.createDataFrame([("same",), ("same",), ("other",)], "value string"), "out", batch)
+    rows = spark.read.parquet(f"{fresh_dir}/topic=out").select("partition", "offset").collect()
+    assert len(rows) == len(set(rows)) == 6

@@ -22,11 +22,6 @@ def batch_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
-def with_batch_start(df: DataFrame, seconds: int, ts_col: str = "timestamp",
-                     out_col: str = "batch_start") -> DataFrame:
-    return df.withColumn(out_col, batch_start(F.col(ts_col), seconds))
-
-
 # Batches are numbered in time slices of this width, one task per slice.
 # A slice holds at most one batch start per batch width, so at most
 # 86,400 starts even with one-second batches.
@@ -55,10 +50,3 @@ def batch_numbers(df: DataFrame, batch_col: str = "batch_start", id_col: str = "
     before = sizes.select("_slice", (F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")).alias("_before"))
     return (ranked.join(F.broadcast(before), "_slice")
                   .select(batch_col, (F.col("_before") + F.col("_rank") - 1).cast("bigint").alias(id_col)))
-
-
-def number_batches(df: DataFrame, batch_col: str = "batch_start", id_col: str = "batch_id") -> DataFrame:
-    """Add ``id_col`` to every row.  The join with the small batch table is
-    planned by adaptive execution, which broadcasts it once its measured
-    size is under the broadcast threshold."""
-    return df.join(batch_numbers(df, batch_col, id_col), batch_col)

@@ -16,6 +16,7 @@ more as a JSON string.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -79,6 +80,40 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def _load(text: str):
+    # Only the kind of a number counts, so integers of any length are fine.
+    return json.loads(text, object_pairs_hook=_Pairs, parse_constant=_reject_constant, parse_int=lambda _: 0)
+
+
+_JSON_PART = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.S)
+
+
+def _shallow(text: str) -> str:
+    """``text`` with every array and object below the third level checked by
+    itself and emptied, so that nesting of any depth can be parsed."""
+    open_parts: list[list[str]] = [[]]
+    at = 0
+    for found in _JSON_PART.finditer(text):
+        mark = found[0]
+        open_parts[-1].append(text[at:found.start()])
+        at = found.end()
+        if mark in "[{":
+            open_parts.append([mark])
+        elif mark in "]}":
+            if len(open_parts) == 1:
+                raise ValueError("not JSON: closes more than it opens")
+            part = "".join(open_parts.pop()) + mark
+            if len(open_parts) > 2:
+                _load(part)
+                part = "[]" if mark == "]" else "{}"
+            open_parts[-1].append(part)
+        else:
+            open_parts[-1].append(mark)
+    if len(open_parts) > 1:
+        raise ValueError("not JSON: opens more than it closes")
+    return "".join(open_parts[0]) + text[at:]
+
+
 def _value_kind(value) -> str:
     if value is None:
         return "null"
@@ -101,8 +136,11 @@ def _shape(text: str | None) -> tuple[str, list[str] | None, list[dict] | None]:
     if text.strip(" \t\r\n") == "":
         return "blank", None, None
     try:
-        doc = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            doc = _load(text)
+        except RecursionError:
+            doc = _load(_shallow(text))
+    except ValueError:
         return "malformed", None, None
     if isinstance(doc, _Pairs):
         objects, kind = [doc], "object"
@@ -144,10 +182,6 @@ strict_json_shape = _strict_json_shape.asNondeterministic()
 strict_json_shape.__doc__ = _strict_json_shape.__doc__
 
 
-def is_well_formed(shape: Column) -> Column:
-    return shape["kind"].isin("object", "objects")
-
-
 def inferred_type(kinds: Column) -> Column:
     """The column type a JSON reader infers from the set of value kinds seen
     for a key: all integers bigint; numbers with some fraction double; all

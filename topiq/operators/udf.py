@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_rows(df: DataFrame, fn: Callable[..., object], return_type: T.DataType | str,
@@ -28,17 +29,17 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict | tuple]],
     """One row in, any number of rows out, of a declared ``schema``.
 
     ``fn`` receives each row as a dict and yields output rows as dicts or
-    tuples in schema order.  Runs per partition with ``mapInPandas``.
+    tuples in schema order.  Values keep their types: an integer column
+    with nulls gives integers and None.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = [f.name for f in out_schema.fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                for r in fn(rec):
-                    out.append(r if isinstance(r, dict) else dict(zip(names, r)))
-            yield pd.DataFrame(out, columns=names)
+    arrow_schema = to_arrow_schema(out_schema)
 
-    return df.mapInPandas(run, out_schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [r if isinstance(r, dict) else dict(zip(names, r)) for rec in batch.to_pylist() for r in fn(rec)]
+            yield pa.RecordBatch.from_pylist(out, arrow_schema)
+
+    return df.mapInArrow(run, out_schema)

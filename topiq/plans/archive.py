@@ -70,10 +70,9 @@ def unregistered_topic_partitions(spark: SparkSession, tables_dir: str) -> DataF
     The offending messages are written to the job's quarantine table; the
     counts per topic partition are computed from that table, so the
     archive is scanned once."""
-    classified = health.classify_registration(distinct_messages(read_messages(spark, tables_dir)),
-                                              catalog(spark, tables_dir))
+    classified = health.classify_registration(read_messages(spark, tables_dir), catalog(spark, tables_dir))
     path = f"{output_dir(spark, 'unregistered_topic_partitions', tables_dir)}/quarantine"
-    write_parquet(classified.where(F.col("reason").isNotNull()), path)
+    write_parquet(distinct_messages(classified.where(F.col("reason").isNotNull())), path)
     return health.unregistered_counts(spark.read.parquet(path))
 
 

@@ -36,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the layout jobs write under the shared folder; a new layout
 # gets new folders instead of meeting files of an older one.
-LAYOUT = "v2"
+LAYOUT = "v3"
 # Session setting that separates the folders of independent runs (a
 # benchmark, a staging copy) under the same shared folder.
 NAMESPACE_CONF = "topiq.namespace"
