@@ -48,12 +48,13 @@ def with_first_holder(pages: DataFrame, key: str = "page_id", url: str = "url",
     return found.select("id", "url", "payload", "refers_to")
 
 
-def train_dictionary(pages: DataFrame, most: int = SAMPLE_RECORDS) -> bytes:
-    """A dictionary built from about ``most`` records, chosen by a hash of their key; empty if there are too few."""
+def train_dictionary(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", most: int = SAMPLE_RECORDS) -> bytes:
+    """A dictionary built from about ``most`` pages, chosen by a hash of their key; empty if there are too few."""
     rows = pages.count()
-    chosen = pages.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, most / max(rows, 1)))
-    # A record's first 16 kB serve as a sample; whole records are archived.
-    samples = [_record(r["id"], r["url"], bytes(r["payload"]), None)[: 16 << 10] for r in chosen.select("id", "url", F.substring("payload", 1, 16 << 10).alias("payload")).orderBy("id").collect()]
+    chosen = pages.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < (1 << 30) * min(1.0, most / max(rows, 1)))
+    # A page's first 16,000 characters serve as a sample; whole pages are archived.
+    begins = chosen.select(F.col(key).alias("id"), F.col(url).alias("url"), F.substring(F.coalesce(html, F.lit("")), 1, 16_000).alias("html"))
+    samples = [_record(r["id"], r["url"], r["html"].encode(), None) for r in begins.orderBy("id").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
