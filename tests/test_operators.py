@@ -100,7 +100,7 @@ def test_frequent_words_bounds(spark):
     # Made-up token stream: one heavy word, one near the threshold, many rare ones.
     tokens = ["x"] * 3000 + ["y"] * 95 + [f"r{i}" for i in range(6905)]
     df = spark.createDataFrame([(t,) for t in tokens], "word string").repartition(7)
-    got = {r.word: r.est_count for r in words.frequent_words(df, 0.01, 0.001).collect()}
+    got = {r.word: r.est_count for r in words.frequent_words(words.word_summaries(df, 0.001), 0.01, 0.001).collect()}
     n = len(tokens)
     assert "x" in got and abs(got["x"] - 3000) <= 0.001 * n
     assert all(w in ("x", "y") for w in got)

@@ -153,6 +153,7 @@ def test_update_mode_sends_changed_words(spark, fresh_dir):
 def test_starting_offsets_json(spark):
     pos = spark.createDataFrame([("t", 0, 42), ("t", 1, 7), ("u", 0, 1)], "topic string, partition int, next_offset bigint")
     assert json.loads(runner.starting_offsets(pos, "t")) == {"t": {"0": 42, "1": 7}}
+    assert json.loads(runner.starting_offsets(pos, "t", 3)) == {"t": {"0": 42, "1": 7, "2": -2}}
     with pytest.raises(ValueError):
         runner.kafka_stream(spark, "localhost:9092", [])
 
@@ -209,3 +210,43 @@ def test_published_messages_have_ids_of_their_own(spark, fresh_dir):
         sink.write_batch(spark.createDataFrame([("same",), ("same",), ("other",)], "value string"), "out", batch)
     rows = spark.read.parquet(f"{fresh_dir}/topic=out").select("partition", "offset").collect()
     assert len(rows) == len(set(rows)) == 6
+
+
+def profile(offset, name, second):
+    """A made-up profile message, stamped ``second`` seconds into a day."""
+    at = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+    return ("user_profiles", 0, offset, json.dumps({"name": name, "age": "30"}), at)
+
+
+def test_runs_of_the_profiles_pipeline_go_on_where_the_log_ends(spark, fresh_dir):
+    from topiq.plans.pipelines import adult_profiles_stream, publish_adult_profiles
+
+    first, later, root = (f"{fresh_dir}/{x}" for x in ("first", "later", "root"))
+    known = [profile(0, "a", 0), profile(1, "b", 40), profile(2, "c", 5), profile(3, "c", 100)]
+    late = [profile(4, "late", 1), profile(5, "new", 200)]
+    write_archive(spark, f"{first}/messages.parquet", [known])
+    write_archive(spark, f"{later}/messages.parquet", [known, late])
+
+    def names():
+        published = spark.read.parquet(f"{root}/topic=adult_profiles")
+        return sorted((r.run, json.loads(r.value)[0]) for r in published.collect())
+
+    assert publish_adult_profiles(spark, first, root, max_batches=2)
+    assert names() == [(0, "a"), (0, "b"), (0, "c")]
+    assert publish_adult_profiles(spark, later, root, max_batches=1)  # the first batch again, for its late message
+    assert names()[3:] == [(1, "late")]
+    # A run that published but stopped before its commit is repeated under its number.
+    spark.createDataFrame([("[\"lost\", \"30\"]",)], "value string").write.parquet(f"{root}/topic=adult_profiles/run=2")
+    assert adult_profiles_stream(spark, later, root).count() == 6
+    assert names()[4:] == [(2, "c"), (2, "new")]
+    assert not publish_adult_profiles(spark, later, root)
+    assert len(names()) == 6
+
+
+def test_restarted_profiles_job_equals_an_uninterrupted_one(spark, fresh_dir):
+    from topiq.plans.pipelines import adult_profiles_restart, adult_profiles_stream
+
+    write_archive(spark, f"{fresh_dir}/messages.parquet", [[profile(n, f"p{n}", 7 * n) for n in range(20)]])
+    whole, parts = (sorted(r.value for r in job.collect()) for job in (
+        adult_profiles_stream(spark, fresh_dir), adult_profiles_restart(spark, fresh_dir, batches_per_run=2)))
+    assert parts == whole and len(whole) == 20

@@ -28,11 +28,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """JSON lines, null fields omitted, one folder per partition value."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.json(path)
+    """JSON lines, null fields omitted, one folder per partition value.
+
+    All of ``path`` is replaced, so nothing stays of a batch that keeps no
+    row when it is repeated."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).json(path)
 
 
 # Per-batch outputs are stored in segments of this many consecutive batch
@@ -65,16 +65,11 @@ def read_json_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def topic_payloads(spark: SparkSession, tables_dir: str, topic: str,
-                   extra: Sequence[str] = ("partition", "offset"), batch_seconds: int | None = None,
-                   time_range: tuple | None = None) -> DataFrame:
+                   extra: Sequence[str] = ("partition", "offset"), batch_seconds: int | None = None) -> DataFrame:
     """One row per distinct message of ``topic`` with a non-null payload:
     ``(*extra, payload[, batch_start])``.  Payload text is projected
-    before the deduplication shuffle so no raw bytes are moved twice.
-    ``time_range`` keeps timestamps in ``[start, end)``; the bounds reach
-    the Parquet scan."""
+    before the deduplication shuffle so no raw bytes are moved twice."""
     msgs = topic_messages(read_messages(spark, tables_dir), topic)
-    if time_range is not None:
-        msgs = msgs.where((F.col("timestamp") >= F.lit(time_range[0])) & (F.col("timestamp") < F.lit(time_range[1])))
     cols = [payload().alias("payload")]
     if batch_seconds:
         cols.append(batch_start(F.col("timestamp"), batch_seconds).alias("batch_start"))

@@ -2,18 +2,15 @@
 
 A live pipeline cuts micro-batches by arrival time.  Replaying the
 archive, a message's batch is its timestamp truncated to the batch width
-(``topiq.functions.batches``), batches are numbered in time order, and
-the whole replay runs as one distributed job: per-batch outputs are
-written partitioned by ``batch_id`` with dynamic partition overwrite, so
-each batch owns one folder that a retry replaces.  The consumer's offset
-log is written after the sink, from the same batch numbering.
+(``topiq.functions.batches``), and a replay runs all its batches as one
+distributed job.  A retry replaces what the failed attempt wrote, and the
+consumer's offset log is written after the sink.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +19,8 @@ from topiq.operators.decode import decode_delimited, decode_delimited_typed, dec
 from topiq.operators.encode import encoded, encode_rows
 from topiq.operators.offsets import offset_ranges
 from topiq.operators.preview import preview_per_batch
-from topiq.plans.common import (SEGMENT_BATCHES, output_dir, read_if_exists, read_json_folders, topic_payloads,
-                                 write_json_lines,
-                                 write_parquet, write_segments)
+from topiq.plans.common import (output_dir, read_if_exists, read_json_folders, topic_payloads, write_json_lines,
+                                write_parquet, write_segments)
 from topiq.session import legacy_cast_session
 from topiq.sources.archive import distinct_messages, payload, read_messages, topic_messages
 
@@ -54,20 +50,18 @@ def topic_batches(spark: SparkSession, tables_dir: str, topic: str, seconds: int
     return spark.read.parquet(path)
 
 
-def decoded_profiles(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS,
-                     time_range: tuple | None = None) -> DataFrame:
+def decoded_profiles(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Distinct user_profiles messages decoded to ``name, age`` with their
     partition, offset and batch start."""
-    p = topic_payloads(spark, tables_dir, PROFILES_TOPIC, batch_seconds=seconds, time_range=time_range)
+    p = topic_payloads(spark, tables_dir, PROFILES_TOPIC, batch_seconds=seconds)
     return decode_json(p, PROFILE_FIELDS, keep=["partition", "offset", "batch_start"])
 
 
-def adult_rows(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS,
-               time_range: tuple | None = None) -> DataFrame:
+def adult_rows(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Decoded profiles passing ``ADULTS_SQL`` under legacy casts.  Runs in
     a child session with ANSI mode off; the caller's session is untouched."""
     legacy = legacy_cast_session(spark)
-    return adults_of(decoded_profiles(legacy, tables_dir, seconds, time_range))
+    return adults_of(decoded_profiles(legacy, tables_dir, seconds))
 
 
 def adults_of(decoded: DataFrame) -> DataFrame:
@@ -88,101 +82,88 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def publish_adult_profiles(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS,
-                           first_batch: int | None = None, last_batch: int | None = None) -> str:
-    """Replay the adult-profiles pipeline and return its output folder.
+def publish_adult_profiles(spark: SparkSession, tables_dir: str, root: str, seconds: int = BATCH_SECONDS,
+                           max_batches: int | None = None) -> bool:
+    """One run of the adult-profiles pipeline, with its state and output in ``root``.
 
-    Each batch's messages are read from the archive once: deduplicated,
-    numbered and persisted for the run (blocks lost with an executor are
-    recomputed from the archive).  From them, in order: the ten-payload
-    preview of every batch; the results as JSON-array messages to the
-    ``adult_profiles`` topic archive; then the offset ranges of consumer
-    ``adult-filter``.  ``first_batch`` and ``last_batch`` limit the run to
-    a range of batch ids (a restart).
+    The run reads what consumer ``adult-filter`` hasn't read by the offset log
+    in ``root``, at most the first ``max_batches`` batches of it, and returns
+    whether there was anything to read.  It stores these messages once and
+    makes from them, in order: the ten-payload preview of every batch; the
+    adults, as JSON-array messages of topic ``adult_profiles``; then the
+    offset ranges of the batches, which commit the run.
 
-    Outputs carry ``batch_id`` and are stored by segment of
-    ``SEGMENT_BATCHES`` consecutive batches (``write_segments``), so a
-    rerun of a range replaces its own segments and leaves the rest.
+    Every run has a number and folders of its own.  One that stopped before
+    its commit is repeated under its number and replaces what it left.  The
+    log knows batches by their start, so a message that arrives late for a
+    batch already read is found by its offset and is neither lost nor repeated.
     """
-    # The replay runs in a child session with ANSI casts off, where the
+    # The run works in a child session with ANSI casts off, where the
     # configured SQL compares ages the lenient way.
     legacy = legacy_cast_session(spark)
-    root = output_dir(spark, "adult_profiles", tables_dir)
-    ids = topic_batches(legacy, tables_dir, PROFILES_TOPIC, seconds, f"{root}/batches")
-
-    def in_range(df: DataFrame) -> DataFrame:
-        if first_batch is not None:
-            df = df.where(F.col("batch_id") >= first_batch)
-        if last_batch is not None:
-            df = df.where(F.col("batch_id") <= last_batch)
-        return df
-
-    msgs = topic_messages(read_messages(legacy, tables_dir), PROFILES_TOPIC)
-    if first_batch is not None or last_batch is not None:
-        # A restart reads only the time span of its batches: the bounds
-        # reach the Parquet scan as timestamp filters.
-        lo, hi = in_range(ids).agg(F.min("batch_start"), F.max("batch_start")).first()
-        if lo is None:
-            return root
-        hi = hi + dt.timedelta(seconds=seconds)
-        msgs = msgs.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
-    stamped = distinct_messages(msgs, [batch_start(F.col("timestamp"), seconds).alias("batch_start"),
-                                       payload().alias("payload")])
-    batches = (in_range(stamped.join(ids, "batch_start"))
-               .select("batch_id", "topic", "partition", "offset", "payload")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        preview = preview_per_batch(batches, "batch_id", ["partition", "offset"], 10)
-        write_segments(preview.select("batch_id", "partition", "offset", F.col("payload").alias("value")),
-                       f"{root}/preview")
-
-        adults = adults_of(decode_json(batches, PROFILE_FIELDS, keep=["batch_id"]))
-        messages = adults.select("batch_id", encoded(adults, ["name", "age"], "array").alias("value"))
-        write_segments(messages, f"{root}/topic={ADULTS_OUT_TOPIC}")
-
-        ranges = offset_ranges(batches, by=["batch_id"])
-        write_segments(ranges.select(F.lit(ADULTS_CONSUMER).alias("consumer"), "batch_id", "topic",
-                                     "partition", "from_offset", "until_offset", "n_messages"),
-                       f"{root}/offsets", ["consumer"])
-    finally:
-        batches.unpersist()
-    return root
-
-
-def adult_profiles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = topic_messages(read_messages(legacy, tables_dir), PROFILES_TOPIC).withColumn(
+        "batch_start", batch_start(F.col("timestamp"), seconds))
+    log = read_if_exists(legacy, f"{root}/offsets")
+    last_run = None if log is None else log.agg(F.max("run")).first()[0]
+    run = 0 if last_run is None else last_run + 1
+    if last_run is not None:
+        place = ["topic", "partition", "batch_start"]
+        done = log.groupBy(*place).agg(F.max("until_offset").alias("next_offset"))
+        msgs = msgs.join(done, place, "left").where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+    if max_batches is not None:
+        starts = msgs.select("batch_start").distinct().orderBy("batch_start").limit(max_batches)
+        last = starts.agg(F.max(F.unix_micros("batch_start"))).first()[0]
+        if last is not None:
+            msgs = msgs.where(F.col("timestamp") < F.timestamp_micros(F.lit(last + seconds * 1_000_000)))
+
+    write_parquet(distinct_messages(msgs, ["batch_start", payload().alias("payload")]), f"{root}/input/run={run}")
+    batches = legacy.read.parquet(f"{root}/input/run={run}")
+    preview = preview_per_batch(batches, "batch_start", ["partition", "offset"], 10)
+    write_parquet(preview.select("batch_start", "partition", "offset", F.col("payload").alias("value")),
+                  f"{root}/preview/run={run}")
+    adults = adults_of(decode_json(batches, PROFILE_FIELDS, keep=["batch_start"]))
+    write_parquet(adults.select("batch_start", encoded(adults, ["name", "age"], "array").alias("value")),
+                  f"{root}/topic={ADULTS_OUT_TOPIC}/run={run}")
+    ranges = offset_ranges(batches, by=["batch_start"])
+    write_parquet(ranges.select(F.lit(ADULTS_CONSUMER).alias("consumer"), "batch_start", "topic", "partition",
+                                "from_offset", "until_offset", "n_messages"), f"{root}/offsets/run={run}")
+    return not batches.isEmpty()
+
+
+def first_start(spark: SparkSession, tables_dir: str) -> str:
+    """A folder for the adult-profiles pipeline in which nothing was read yet."""
+    return f"{output_dir(spark, 'adult_profiles', tables_dir)}/start-{uuid.uuid4().hex}"
+
+
+def adult_profiles_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Adults from user_profiles published as ``[name, age]`` JSON arrays
-    to topic ``adult_profiles``; returns the published payloads."""
-    root = publish_adult_profiles(spark, tables_dir)
+    to topic ``adult_profiles``; returns the published payloads.
+
+    With the ``root`` of earlier runs it goes on from their saved positions;
+    without one it reads the topic from its start."""
+    root = root or first_start(spark, tables_dir)
+    publish_adult_profiles(spark, tables_dir, root)
     return spark.read.parquet(f"{root}/topic={ADULTS_OUT_TOPIC}").select("value")
 
 
 def offset_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offset table consumer ``adult-filter`` writes after each batch's
     sink succeeded: per batch and partition, the offsets consumed."""
-    root = publish_adult_profiles(spark, tables_dir)
-    return (spark.read.parquet(f"{root}/offsets")
-                 .select("consumer", F.col("batch_id").cast("bigint"), "topic", "partition",
-                         "from_offset", "until_offset", "n_messages"))
+    root = first_start(spark, tables_dir)
+    publish_adult_profiles(spark, tables_dir, root)
+    log = spark.read.parquet(f"{root}/offsets")
+    return log.join(batch_numbers(log), "batch_start").select(
+        "consumer", "batch_id", "topic", "partition", "from_offset", "until_offset", "n_messages")
 
 
-def adult_profiles_restart(spark: SparkSession, tables_dir: str, batches_per_run: int = SEGMENT_BATCHES) -> DataFrame:
-    """The adult-profiles replay stopped after every ``batches_per_run``
+def adult_profiles_restart(spark: SparkSession, tables_dir: str, batches_per_run: int = 1000) -> DataFrame:
+    """The adult-profiles pipeline stopped after every ``batches_per_run``
     batches and restarted from its offset log until the input is used up.
 
-    Each run starts after the last batch the log records as committed,
-    so the combined output equals one uninterrupted run."""
-    if batches_per_run % SEGMENT_BATCHES:
-        raise ValueError(f"runs must cover whole segments of {SEGMENT_BATCHES} batches")
-    root = output_dir(spark, "adult_profiles", tables_dir)
-    ids = topic_batches(spark, tables_dir, PROFILES_TOPIC, BATCH_SECONDS, f"{root}/batches")
-    last = ids.agg(F.max("batch_id")).first()[0]
-    while last is not None:
-        log = read_if_exists(spark, f"{root}/offsets")
-        done = None if log is None else log.agg(F.max("batch_id")).first()[0]
-        first = 0 if done is None else int(done) + 1
-        if first > last:
-            break
-        publish_adult_profiles(spark, tables_dir, first_batch=first, last_batch=first + batches_per_run - 1)
+    The output of all runs together equals that of one uninterrupted run."""
+    root = first_start(spark, tables_dir)
+    while publish_adult_profiles(spark, tables_dir, root, max_batches=batches_per_run):
+        pass
     return spark.read.parquet(f"{root}/topic={ADULTS_OUT_TOPIC}").select("value")
 
 
@@ -200,16 +181,15 @@ def batch_json_file_sink(spark: SparkSession, tables_dir: str, seconds: int = BA
 def fan_out_batch_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user_profiles batch, the sizes of its three outputs: the
     ten-message preview, the offset ranges and the adult results."""
-    root = publish_adult_profiles(spark, tables_dir)
-    ids = spark.read.parquet(f"{root}/batches")
+    root = first_start(spark, tables_dir)
+    publish_adult_profiles(spark, tables_dir, root)
 
     def per_batch(path: str, name: str) -> DataFrame:
-        return spark.read.parquet(path).groupBy("batch_id").agg(F.count("*").alias(name))
+        return spark.read.parquet(path).groupBy("batch_start").agg(F.count("*").alias(name))
 
-    out = ids
-    for path, name in [(f"{root}/preview", "n_preview"), (f"{root}/offsets", "n_ranges"),
-                       (f"{root}/topic={ADULTS_OUT_TOPIC}", "n_results")]:
-        out = out.join(per_batch(path, name), "batch_id", "left")
+    out = per_batch(f"{root}/offsets", "n_ranges")
+    for path, name in [(f"{root}/preview", "n_preview"), (f"{root}/topic={ADULTS_OUT_TOPIC}", "n_results")]:
+        out = out.join(per_batch(path, name), "batch_start", "left")
     return out.select("batch_start", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                        for c in ("n_preview", "n_ranges", "n_results")])
 

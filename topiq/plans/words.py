@@ -59,7 +59,9 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_words_approx(spark: SparkSession, tables_dir: str, support: float = 0.01,
                           error: float = 0.001) -> DataFrame:
     """Words making up at least ``support`` of all tokens, estimated in one pass."""
-    return words.frequent_words(words.tokens(text_lines(spark, tables_dir)), support, error)
+    path = f"{output_dir(spark, 'frequent_words_approx', tables_dir)}/summaries"
+    write_parquet(words.word_summaries(words.tokens(text_lines(spark, tables_dir)), error), path)
+    return words.frequent_words(spark.read.parquet(path), support, error)
 
 
 def per_row_callback_sink(spark: SparkSession, tables_dir: str,
