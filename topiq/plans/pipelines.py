@@ -33,6 +33,7 @@ ADULTS_SQL = "SELECT * FROM user_info WHERE age >= 18"
 ADULTS_CONSUMER = "adult-filter"
 ADULTS_OUT_TOPIC = "adult_profiles"
 BATCH_SECONDS = 30
+PREVIEW_ROWS = 10
 
 
 # ------------------------------------------------------------ batch numbering
@@ -118,7 +119,7 @@ def publish_adult_profiles(spark: SparkSession, tables_dir: str, root: str, seco
 
     write_parquet(distinct_messages(msgs, ["batch_start", payload().alias("payload")]), f"{root}/input/run={run}")
     batches = legacy.read.parquet(f"{root}/input/run={run}")
-    preview = preview_per_batch(batches, "batch_start", ["partition", "offset"], 10)
+    preview = preview_per_batch(batches, "batch_start", ["partition", "offset"], PREVIEW_ROWS)
     write_parquet(preview.select("batch_start", "partition", "offset", F.col("payload").alias("value")),
                   f"{root}/preview/run={run}")
     adults = adults_of(decode_json(batches, PROFILE_FIELDS, keep=["batch_start"]))
@@ -235,11 +236,15 @@ def object_roundtrip_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def three_column_json_stream(spark: SparkSession, tables_dir: str, seconds: int = 15) -> DataFrame:
     """row_events decoded to ``c1, c2, c3``, every row kept, published as
-    ASCII-escaped JSON arrays per 15-second batch; returns the payloads."""
+    ASCII-escaped JSON arrays per 15-second batch; returns the payloads.
+
+    The first decoded rows of every batch are kept in the job's preview table."""
     path = output_dir(spark, "three_column_json_stream", tables_dir)
     ids = topic_batches(spark, tables_dir, "row_events", seconds, f"{path}/batches")
     p = topic_payloads(spark, tables_dir, "row_events", batch_seconds=seconds)
-    rows = decode_json(p, ROW_FIELDS, keep=["batch_start"]).join(ids, "batch_start")
+    write_parquet(decode_json(p, ROW_FIELDS, keep=["batch_start", "partition", "offset"]), f"{path}/decoded")
+    rows = spark.read.parquet(f"{path}/decoded").join(ids, "batch_start")
+    write_parquet(preview_per_batch(rows, "batch_id", ["partition", "offset"], PREVIEW_ROWS), f"{path}/preview")
     out = rows.select("batch_id", encoded(rows, ["c1", "c2", "c3"], "array", ascii_escape=True).alias("value"))
     write_segments(out, f"{path}/topic=row_events_copy")
     return spark.read.parquet(f"{path}/topic=row_events_copy").select("value")
@@ -271,17 +276,22 @@ def csv_batches(spark: SparkSession, tables_dir: str, seconds: int) -> DataFrame
 def csv_rows_per_batch(spark: SparkSession, tables_dir: str, seconds: int = 15) -> DataFrame:
     """Strictly decoded csv_rows counted per 15-second batch; a batch with a
     short payload fails (n_rows null) and the replay goes on.  The error
-    of every failed batch is written to the job's error table."""
-    rows = csv_batches(spark, tables_dir, seconds)
+    of every failed batch is written to the job's error table, the first
+    decoded rows of every other batch to its preview table."""
+    path = output_dir(spark, "csv_rows_per_batch", tables_dir)
+    write_parquet(csv_batches(spark, tables_dir, seconds).drop("payload"), f"{path}/decoded")
+    rows = spark.read.parquet(f"{path}/decoded")
     per_batch = rows.groupBy("batch_start").agg(
         F.count("*").alias("n_messages"), F.max("short").alias("failed"),
         F.count_if("short").alias("n_short"))
-    path = output_dir(spark, "csv_rows_per_batch", tables_dir)
     write_parquet(per_batch, f"{path}/batches")
     per_batch = spark.read.parquet(f"{path}/batches")
     write_parquet(per_batch.where("failed").select(
         "batch_start", F.format_string("%d payload(s) with fewer than 3 fields", "n_short").alias("error")),
         f"{path}/errors")
+    decoded = rows.join(per_batch.where(~F.col("failed")), "batch_start", "left_semi")
+    write_parquet(preview_per_batch(decoded.select("batch_start", "partition", "offset", "c1", "c2", "c3"), "batch_start",
+                                    ["partition", "offset"], PREVIEW_ROWS), f"{path}/preview")
     return per_batch.select("batch_start", "n_messages", "failed",
                             F.when(~F.col("failed"), F.col("n_messages")).alias("n_rows"))
 
