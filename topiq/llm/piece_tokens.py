@@ -1,7 +1,8 @@
 """Encode texts with a SentencePiece BPE model, and decode them again, for a column of texts at a time.
 
-A text is cut into words, each with the spaces before it, and every different
-word of a batch is encoded once. All words lie one after another in flat numpy
+A text is cut wherever no piece holds both the character before and the one
+behind: mostly into words, each with the spaces before it. Every different word
+of a batch is encoded once. All words lie one after another in flat numpy
 arrays of symbols, which are single characters at first. In each round every
 word finds the adjacent pair that makes its best piece, joins all places where
 that pair occurs, from the left, and the arrays close up. Words in which no two
@@ -9,7 +10,7 @@ neighbours make a piece are done. What is in no piece is written as bytes.
 
 The model's own rule is to join one pair at a time over the whole text, the
 best first and the leftmost of equals. Rounds give the same result, since no
-piece reaches over the beginning of a word; and where joining a pair could make
+piece reaches from one word into the next; and where joining a pair could make
 a better pair than itself possible, only its leftmost place is joined.
 """
 
@@ -31,7 +32,7 @@ from topiq.llm.words import text_bytes
 #: How models write a space.
 SPACE = "▁"
 #: Bytes of text encoded at once.
-_SLICE = 16 << 20
+_SLICE = 4 << 20
 _NONE = np.iinfo(np.int64).max
 
 
@@ -42,13 +43,13 @@ class PieceTables:
     surfaces: list[bytes]  #: what each id stands for in a decoded text
     kinds: np.ndarray  #: 0 piece, 1 byte, 2 unknown, 3 control, for each id
     byte_ids: np.ndarray  #: the id of each byte
-    characters: np.ndarray  #: code points that occur in pieces, ascending
-    symbols: np.ndarray  #: their numbers
+    characters: np.ndarray  #: for each code point: 0, or its number among the characters that occur in pieces, from 1
+    symbols: np.ndarray  #: the symbol of each of these characters; -1 for others
     pairs: np.ndarray  #: left symbol * 2**32 + right symbol, for every pair that makes a piece, ascending
     made: np.ndarray  #: the piece that each pair makes
     order: np.ndarray  #: place of each piece in the order in which pairs are joined
     one_by_one: np.ndarray  #: whether joining two parts of this piece may make a better pair possible
-    touching: np.ndarray  #: code points * 2**32 + code point, for all neighbours within pieces, ascending
+    touching: np.ndarray  #: a bit for every two of these characters: whether they are neighbours in a piece
 
 
 def read_model(path: str) -> PieceTables:
@@ -67,15 +68,19 @@ def read_model(path: str) -> PieceTables:
         byte = int(model.id_to_piece(i)[1:-1], 16)
         byte_ids[byte], surfaces[i] = i, bytes([byte])
 
-    characters = sorted({c for piece in pieces for c in piece})
+    found = sorted({c for piece in pieces for c in piece})
+    characters = np.zeros(0x110000, np.int16)
+    characters[[ord(c) for c in found]] = np.arange(1, len(found) + 1)
     symbols = dict(pieces)
-    for c in characters:
+    for c in found:
         symbols.setdefault(c, len(ids) + len(symbols))
     order = np.zeros(len(ids), np.int64)
     order[sorted(pieces.values(), key=lambda i: (-model.get_score(i), i))] = np.arange(len(pieces))
-    pairs, one_by_one, touching = {}, np.zeros(len(ids), bool), set()
+    pairs, one_by_one = {}, np.zeros(len(ids), bool)
+    touching = np.zeros((len(found) + 1, len(found) + 1), bool)
     for piece, i in pieces.items():
-        touching.update((ord(a) << 32) + ord(b) for a, b in zip(piece, piece[1:], strict=False))
+        numbers = characters[[ord(c) for c in piece]]
+        touching[numbers[:-1], numbers[1:]] = True
         for cut in range(1, len(piece)):
             left, right = symbols.get(piece[:cut]), symbols.get(piece[cut:])
             if left is not None and right is not None:
@@ -84,8 +89,8 @@ def read_model(path: str) -> PieceTables:
                     if part < len(ids) and order[part] > order[i]:
                         one_by_one[part] = True
     keys = sorted(pairs)
-    return PieceTables(surfaces, kinds, byte_ids, np.array([ord(c) for c in characters]), np.array([symbols[c] for c in characters]),
-                       np.array(keys), np.array([pairs[k] for k in keys]), order, one_by_one, np.array(sorted(touching)))
+    return PieceTables(surfaces, kinds, byte_ids, characters, np.array([-1] + [symbols[c] for c in found]), np.array(keys), np.array([pairs[k] for k in keys]), order, one_by_one,
+                       np.packbits(touching, bitorder="little"))
 
 
 def encode_texts(docs: DataFrame, tables: PieceTables, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,48 +138,55 @@ def encode(texts: pa.Array, tables: PieceTables) -> tuple[np.ndarray, np.ndarray
     empty, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     texts = pc.if_else(pc.equal(texts, empty), texts, pc.binary_join_element_wise(empty, texts, space))  # a text begins with a space
     raw, starts = text_bytes(texts)
-    begins = raw == ord(" ")
-    begins[1:] &= ~begins[:-1]
-    begins[starts[:-1][np.diff(starts) > 0]] = True
-    at = np.flatnonzero(begins)
-    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(raw)).astype(np.int64)), pa.py_buffer(raw)).dictionary_encode()
+    if not len(raw):
+        return np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
+    begins = np.flatnonzero((raw & 0xC0) != 0x80)  # of characters
+    apart = _apart(_points(raw.tobytes().decode()), tables)
+    apart[np.searchsorted(begins, starts[:-1][np.diff(starts) > 0])] = True
+    at = begins[apart]
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(raw))), pa.py_buffer(raw)).dictionary_encode()
     ids, first = _encode_words(words.dictionary, tables)
     which = words.indices.to_numpy()
     sizes = np.diff(first)[which]
     ends = np.cumsum(sizes)
-    found = ids[np.repeat(first[which] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+    found = ids[np.repeat(first[which] - ends + sizes, sizes) + np.arange(ends[-1])]
     return found, np.concatenate([[0], ends])[np.searchsorted(at, starts)]
 
 
+def _points(text: str) -> np.ndarray:
+    """The code points of a text, spaces as models write them."""
+    return np.frombuffer(text.replace(" ", SPACE).encode("utf-32-le"), np.uint32)
+
+
+def _apart(points: np.ndarray, tables: PieceTables) -> np.ndarray:
+    """Whether no piece holds a character and the one before it next to each other; true for the first."""
+    number = tables.characters[points].astype(np.int64)
+    pair = number[:-1] * len(tables.symbols) + number[1:]
+    return np.append(True, (tables.touching[pair >> 3] >> (pair & 7).astype(np.uint8)) & 1 == 0)
+
+
 def _encode_words(words: pa.Array, tables: PieceTables) -> tuple[np.ndarray, np.ndarray]:
     """The ids of different words, and where those of each word begin."""
-    points = np.frombuffer("".join(words.to_pylist()).replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
+    points = _points(text_bytes(words)[0].tobytes().decode())
     starts = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy())]).astype(np.int64)
-    if not len(points):
-        return points, starts
-    place, known = _look_up(tables.characters, points)
-    symbols = np.where(known, tables.symbols[place], -1)
-    apart = np.ones(len(points), bool)  # no piece holds this character and the one before it
-    apart[1:] = ~_look_up(tables.touching, (points[:-1] << 32) + points[1:])[1]
-    apart[starts[:-1]] = True
-    symbols = _merge(symbols, np.cumsum(apart) - 1, tables)
+    word = np.repeat(np.arange(len(words)), np.diff(starts))
+    symbols = _merge(tables.symbols[tables.characters[points]], word, tables)
 
     left = np.flatnonzero(symbols != -2)
     ids, points = symbols[left], points[left]
     as_bytes = (ids < 0) | (ids >= len(tables.kinds))
-    unknown, which = np.unique(points[as_bytes], return_inverse=True)
-    encoded = [chr(c).encode() for c in unknown.tolist()]
+    encoded = [chr(c).encode() for c in points[as_bytes].tolist()]
     sizes = np.ones(len(ids), np.int64)
-    sizes[as_bytes] = np.array([len(e) for e in encoded], np.int64)[which]
+    sizes[as_bytes] = [len(e) for e in encoded]
     made = np.repeat(ids, sizes)
-    made[np.repeat(as_bytes, sizes)] = tables.byte_ids[np.frombuffer(b"".join(encoded[k] for k in which.tolist()), np.uint8)]
+    made[np.repeat(as_bytes, sizes)] = tables.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
     return made, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(left, starts)]
 
 
 def _merge(symbols: np.ndarray, word: np.ndarray, tables: PieceTables) -> np.ndarray:
     """Join pairs until none is left: each piece stands where its first character was, -2 in the places of the others.
 
-    ``word`` numbers the stretches, ascending, within which pairs are joined.
+    ``word`` is the number of each symbol's word, ascending.
     """
     result = np.full(len(symbols), -2, np.int64)
     at = np.arange(len(symbols))
