@@ -9,7 +9,6 @@ their probabilities are averaged by length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +27,6 @@ WIDTHS, FILTERS, EMBEDDING = (2, 3, 4), 8, 8
 TRAIN_DOCS = 500
 UNDETERMINED = "und"
 _SPAN = max(WIDTHS)
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 #: Windows classified at once: their responses stay in the processor's cache.
 _BATCH = 32
@@ -179,7 +177,7 @@ def predict(model: LanguageModel | None, texts: pa.Array) -> tuple[list[str], np
         np.add.at(total, owner + begin, model.probabilities(windows) * length[:, None])
         letters[begin + owner[_ASCII_LETTER[windows].any(axis=1)]] = True
     for k in np.flatnonzero(~letters).tolist():
-        letters[k] = _LETTER.search(texts[k].as_py() or "") is not None
+        letters[k] = any(map(str.isalpha, texts[k].as_py() or ""))
     share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
     best = share.argmax(axis=1)
     named = [model.languages[b] if has else UNDETERMINED for b, has in zip(best.tolist(), letters.tolist(), strict=True)]

@@ -75,5 +75,6 @@ def _sweep(urls: DataFrame, rules: DataFrame) -> DataFrame:
     points = urls.join(parts, "site").select(
         "site", F.pmod(F.xxhash64("host", "path"), "parts").alias("part"), key.alias("key"), F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"), "host", "path")
     order = Window.partitionBy("site", "part").orderBy("key", F.col("host").isNotNull())
-    swept = borders.union(points).withColumn("stack", F.last("stack", ignorenulls=True).over(order))
+    # Dealt anew: the joins before it have put all parts of a site together.
+    swept = borders.union(points).repartition("site", "part").withColumn("stack", F.last("stack", ignorenulls=True).over(order))
     return swept.where("host is not null").select("host", "path", "site", F.try_element_at("stack", F.lit(-1)).alias("top")).where("top is not null")
