@@ -29,11 +29,17 @@ _ESCAPE = {"writeNonAsciiCharacterAsCodePoint": "true"}
 
 def json_rows(text: Column, schema: T.StructType) -> Column:
     """``array<struct>`` of the rows a payload decodes to (see module doc)."""
-    parsed = F.from_json(text, T.ArrayType(schema))
+    parsed = F.from_json(text, T.ArrayType(schema), number_options(schema))
     all_null = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return F.coalesce(parsed, F.array(all_null))
 
 
+def number_options(schema: T.StructType) -> dict[str, str]:
+    """Reader options under which a float field takes JSON numbers only, not the strings "NaN" and "Infinity"."""
+    floats = any(isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in schema.fields)
+    return {"allowNonNumericNumbers": "false"} if floats else {}
+
+
 def _options(ascii_escape: bool) -> dict[str, str]:
     return dict(_ESCAPE) if ascii_escape else {}
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topiq.functions.json import json_rows
+from topiq.functions.json import json_rows, number_options
 from topiq.functions.numbers import DECIMAL_PATTERN
 from topiq.functions.text import field, is_blank, split_fields, strip_space
 
@@ -35,17 +35,10 @@ def field_schema(fields: str | T.StructType) -> T.StructType:
     if not text:
         raise ValueError("no fields declared")
     if "," in text or ":" in text:
-        return _ddl(text)
+        return T.StructType.fromDDL(text)
     return T.StructType([T.StructField(n, T.StringType(), True) for n in text.split()])
 
 
-def _ddl(text: str) -> T.StructType:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("parsing a typed field list needs an active Spark session")
-    return spark.createDataFrame([], text).schema
-
-
 def decode_json(df: DataFrame, fields: str | T.StructType, keep: Sequence[str] = (),
                 payload_col: str = "payload") -> DataFrame:
     """JSON payloads to declared columns, one row per decoded object.
@@ -67,7 +60,7 @@ def decode_json_checked(df: DataFrame, fields: str | T.StructType, keep: Sequenc
     malformed text), so a caller can quarantine those payloads."""
     schema = field_schema(fields)
     text = F.col(payload_col)
-    parsed = F.from_json(text, T.ArrayType(schema))
+    parsed = F.from_json(text, T.ArrayType(schema), number_options(schema))
     all_null = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return (df.where(text.isNotNull() & ~is_blank(text))
               .select(*keep, payload_col, parsed.isNotNull().alias("decoded"),

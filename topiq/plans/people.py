@@ -45,8 +45,10 @@ def _age(v) -> F.Column:
 def people_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_name, line_no, name, age double)`` from the landed JSON lines."""
     lines = landed_lines(spark, tables_dir, PEOPLE_PREFIX, ".json").where(~is_blank_line(F.col("line")))
-    obj = F.from_json(F.col("line"), "name variant, age variant",
-                      {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # The parser stops at the end of a value. Text after it shows in a list: only a whole value leaves two elements.
+    whole = F.size(F.from_json(F.concat(F.lit("["), "line", F.lit(",0]")), "array<string>", strict)) == 2
+    obj = F.when(whole, F.from_json(F.col("line"), "name variant, age variant", strict))
     name_v, age_v = F.col("_j.name"), F.col("_j.age")
     return (lines.withColumn("_j", obj)
                  .select(*LINE_ID,

@@ -10,6 +10,8 @@ consumer's offset log is written after the sink.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from topiq.functions.batches import batch_numbers, batch_start
 from topiq.operators.decode import decode_delimited, decode_delimited_typed, decode_json, decode_json_checked
 from topiq.operators.encode import encoded, encode_rows
-from topiq.operators.offsets import offset_ranges
+from topiq.operators.offsets import latest_positions, log_positions, offset_ranges
 from topiq.operators.preview import preview_per_batch
-from topiq.plans.common import (output_dir, read_if_exists, read_json_folders, topic_payloads, write_json_lines,
+from topiq.plans.common import (catalog, output_dir, positions, read_if_exists, read_json_folders, topic_payloads, write_json_lines,
                                 write_parquet, write_segments)
 from topiq.session import legacy_cast_session
 from topiq.sources.archive import distinct_messages, payload, read_messages, topic_messages
@@ -168,6 +170,47 @@ def adult_profiles_restart(spark: SparkSession, tables_dir: str, batches_per_run
     return spark.read.parquet(f"{root}/topic={ADULTS_OUT_TOPIC}").select("value")
 
 
+def publish_unprocessed_profiles(spark: SparkSession, tables_dir: str, root: str, seconds: int = BATCH_SECONDS) -> int:
+    """Publish the adults among the messages that consumer ``adult-filter`` hasn't processed yet, then save its new positions.
+
+    The first start takes the consumer's latest position per partition from the
+    positions table, later ones what the start before saved in ``root``. A
+    partition without a position begins at its end. Returns the number of this
+    start, counted from 0. One that stopped before it saved is repeated.
+    """
+    legacy = legacy_cast_session(spark)
+    saved = read_if_exists(legacy, f"{root}/positions")
+    last = None if saved is None else saved.agg(F.max("start")).first()[0]
+    start = 0 if last is None else last + 1
+    if last is None:
+        held = latest_positions(positions(legacy, tables_dir), catalog(legacy, tables_dir)).where(
+            (F.col("consumer") == ADULTS_CONSUMER) & (F.col("topic") == PROFILES_TOPIC))
+    else:
+        held = saved.where(F.col("start") == last)
+    held = {r.partition: r.next_offset for r in held.select("partition", "next_offset").collect()}  # a row per partition
+    msgs = topic_messages(read_messages(legacy, tables_dir), PROFILES_TOPIC)
+    # Written out for every partition, the positions reach the scan, which skips files and row groups that lie below.
+    unread = reduce(or_, [(F.col("partition") == p) & (F.col("offset") >= at) for p, at in held.items()], F.lit(False))
+    fresh = distinct_messages(msgs.where(unread), [batch_start(F.col("timestamp"), seconds).alias("batch_start"), payload().alias("payload")])
+    write_parquet(fresh, f"{root}/input/start={start}")
+    adults = adults_of(decode_json(legacy.read.parquet(f"{root}/input/start={start}"), PROFILE_FIELDS, keep=["batch_start", "partition", "offset"]))
+    write_parquet(adults.select("batch_start", "partition", "offset", encoded(adults, ["name", "age"], "array").alias("value")),
+                  f"{root}/topic={ADULTS_OUT_TOPIC}/start={start}")
+    known = legacy.createDataFrame(list(held.items()), "partition int, next_offset bigint")
+    ends = log_positions(msgs).select("partition", F.col("next_offset").alias("log_end"))
+    write_parquet(known.join(ends, "partition", "full").select("partition", F.greatest("next_offset", "log_end").alias("next_offset")), f"{root}/positions/start={start}")
+    return start
+
+
+def adult_profiles_resume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What the restarted adult filter publishes, with the partition and offset that each message comes from.
+
+    With the ``root`` of an earlier start it goes on from the positions saved there."""
+    root = root or f"{output_dir(spark, 'adult_profiles_resume', tables_dir)}/{uuid.uuid4().hex}"
+    start = publish_unprocessed_profiles(spark, tables_dir, root)
+    return spark.read.parquet(f"{root}/topic={ADULTS_OUT_TOPIC}/start={start}").select("partition", "offset", "value")
+
+
 def batch_json_file_sink(spark: SparkSession, tables_dir: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Adult profiles written as JSON lines, one ``batch_id=N`` folder per
     batch (a rerun replaces the folder), then read back."""

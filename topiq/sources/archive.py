@@ -55,6 +55,12 @@ def distinct_messages(messages: DataFrame, columns: Sequence[str | Column] | Non
     return messages.distinct()
 
 
+def arrivals(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Messages of ``topic`` as they landed: each once per archive segment that delivered it, with the segment as ``batch``."""
+    landed = topic_messages(read_table(spark, tables_dir, "deliveries"), topic).select(*MESSAGE_ID, F.col("segment").alias("batch")).distinct()
+    return landed.join(distinct_messages(topic_messages(read_messages(spark, tables_dir), topic), ["value"]), list(MESSAGE_ID))
+
+
 def payload(col: str = "value") -> Column:
     """The payload as text: UTF-8, each invalid byte sequence as U+FFFD."""
     return utf8_text(F.col(col))
