@@ -55,7 +55,7 @@ BLOCKS = np.array([
     (8, 0.0, 20, 0.0, 9, 1.0, 0, 1, 1), (6, 0.0, 70, 0.0, 13, 0.0, 0, 1, 1), (3, 0.0, 7, 0.0, 11, 0.0, 0, 1, 1), (1, 0.0, 30, 0.0, 7, 0.0, 0, 1, 1),
     (4, 1.0, 4, 1.0, 0, 0.0, 1, 1, 0), (6, 1.0, 5, 1.0, 30, 0.0, 1, 1, 0), (3, 1.0, 3, 1.0, 0, 0.0, 1, 0, 0), (40, 0.0, 60, 0.0, 5, 1.0, 1, 1, 1),
     (2, 0.0, 3, 0.0, 25, 0.0, 1, 1, 1), (4, 0.0, 40, 0.0, 18, 0.0, 1, 0, 1),
-])
+])
 
 #: Elements that hold no markup and whose text is never shown; without an end tag they reach to the end of the page.
 _RAW = {"script", "style", "title", "textarea", "iframe", "xmp", "noembed", "noframes"}
