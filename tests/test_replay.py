@@ -176,7 +176,7 @@ def test_saved_positions_reach_the_scan(spark, fresh_dir):
     write_archive(spark, f"{fresh_dir}/messages.parquet", [rows[:2]])
     spark.createDataFrame([("adult-filter", "user_profiles", 0, 1, START)], "consumer string, topic string, partition int, next_offset bigint, saved_at timestamp").write.parquet(f"{fresh_dir}/consumer_positions.parquet")
     spark.createDataFrame([("user_profiles", 1)], "topic string, partitions int").write.parquet(f"{fresh_dir}/topic_catalog.parquet")
-    names = lambda: sorted(json.loads(r.value)[0] for r in pipelines.adult_profiles_resume(spark, fresh_dir, f"{fresh_dir}/job").collect())
+    names = lambda: sorted(json.loads(r.value)[0] for r in pipelines.adult_profiles_resume(spark, fresh_dir, f"{fresh_dir}/job").collect())
     assert names() == ["n1"]
     os.rename(f"{fresh_dir}/messages.parquet/messages-000.parquet", f"{fresh_dir}/messages.parquet/first.parquet")
     write_archive(spark, f"{fresh_dir}/messages.parquet", [rows[1:]])
