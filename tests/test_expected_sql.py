@@ -15,6 +15,8 @@ CASES = {
                                     positions.RESUME_FROM_SAVED_POSITIONS_SQL),
     "consumer_lag": (positions.consumer_lag, positions.CONSUMER_LAG_SQL),
     "consumer_time_lag": (positions.consumer_time_lag, positions.CONSUMER_TIME_LAG_SQL),
+    "consumer_read_audit": (positions.consumer_read_audit, positions.CONSUMER_READ_AUDIT_SQL),
+    "consumer_rewind": (positions.consumer_rewind, positions.CONSUMER_REWIND_SQL),
     "position_resets": (positions.position_resets, positions.POSITION_RESETS_SQL),
     "invalid_saved_positions": (positions.invalid_saved_positions, positions.INVALID_SAVED_POSITIONS_SQL),
     "offset_gaps": (positions.offset_gaps, positions.OFFSET_GAPS_SQL),

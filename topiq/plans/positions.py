@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,36 @@ def consumer_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.consumer_time_lag(latest, read_messages(spark, tables_dir))
 
 
+def consumer_read_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer partition, how many archived messages were read never,
+    once or several times by the history of valid saves."""
+    msgs = read_messages(spark, tables_dir)
+    saves = offsets.checked_positions(positions(spark, tables_dir), catalog(spark, tables_dir), msgs)
+    return offsets.times_read(saves.where(F.col("reason").isNull()), msgs)
+
+
+#: Instant to which consumers are rewound unless the caller names another.
+REWIND_TO = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+
+
+def consumer_rewind(spark: SparkSession, tables_dir: str, instant: dt.datetime = REWIND_TO) -> DataFrame:
+    """Rewind every consumer to ``instant``, so that it reads again whatever is
+    stamped since then, and tell how many messages that are.
+
+    A new folder of the job gets a ``consumer_positions.parquet`` with the
+    whole history of saves and the new positions as the latest ones."""
+    history = positions(spark, tables_dir)
+    latest = offsets.latest_positions(history, catalog(spark, tables_dir))
+    path = f"{output_dir(spark, 'consumer_rewind', tables_dir)}/{uuid.uuid4().hex}"
+    write_parquet(offsets.rewound_positions(latest, read_messages(spark, tables_dir), instant), f"{path}/rewound")
+    rewound = spark.read.parquet(f"{path}/rewound")
+    after = F.greatest(F.current_timestamp(), F.col("saved_at") + F.expr("INTERVAL 1 MICROSECOND"))
+    saves = rewound.join(latest, ["consumer", "topic", "partition", "next_offset"]).select(
+        "consumer", "topic", "partition", F.col("rewound_offset").alias("next_offset"), after.alias("saved_at"))
+    write_parquet(history.unionByName(saves), f"{path}/consumer_positions.parquet")
+    return rewound
+
+
 def position_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved positions that moved backwards from the previous save."""
     return offsets.position_resets(positions(spark, tables_dir))
@@ -176,6 +208,36 @@ checked AS (
 SELECT consumer, topic, "partition", next_offset, saved_at, reason FROM checked WHERE reason IS NOT NULL
 """
 
+CONSUMER_READ_AUDIT_SQL = """
+WITH ids AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM ids GROUP BY ALL),
+saves AS (
+  SELECT DISTINCT p.consumer, p.topic, p."partition", p.next_offset, p.saved_at
+  FROM consumer_positions p JOIN topic_catalog c ON c.topic = p.topic AND p."partition" >= 0 AND p."partition" < c.partitions
+       LEFT JOIN ends e ON e.topic = p.topic AND e."partition" = p."partition"
+  WHERE e.log_end IS NULL OR p.next_offset <= e.log_end),
+reads AS (
+  SELECT *, lead(next_offset) OVER (PARTITION BY consumer, topic, "partition" ORDER BY saved_at, next_offset) AS until_offset
+  FROM saves),
+per_message AS (
+  SELECT r.consumer, i.topic, i."partition", i."offset",
+         count(*) FILTER (i."offset" >= r.next_offset AND i."offset" < r.until_offset) AS times_read
+  FROM reads r JOIN ids i ON i.topic = r.topic AND i."partition" = r."partition" GROUP BY ALL)
+SELECT consumer, topic, "partition", times_read, count(*) AS n_messages FROM per_message GROUP BY ALL
+"""
+
+CONSUMER_REWIND_SQL = LATEST_POSITIONS_CTE + """
+, ids AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM messages),
+since AS (SELECT topic, "partition", min("offset") AS first FROM ids
+          WHERE "timestamp" >= TIMESTAMPTZ '2026-03-06 00:00:00+00' GROUP BY ALL),
+moved AS (SELECT consumer, topic, "partition", next_offset, least(next_offset, coalesce(first, next_offset)) AS rewound_offset
+          FROM latest LEFT JOIN since USING (topic, "partition"))
+SELECT m.consumer, m.topic, m."partition", m.next_offset, m.rewound_offset, count(i."offset") AS n_again
+FROM moved m LEFT JOIN ids i ON i.topic = m.topic AND i."partition" = m."partition"
+     AND i."offset" >= m.rewound_offset AND i."offset" < m.next_offset
+GROUP BY ALL
+"""
+
 OFFSET_GAPS_SQL = """
 WITH ids AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
 pairs AS (
