@@ -7,11 +7,13 @@ import datetime as dt
 import json
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
+from expected import is_adult
 from helpers import duck_rows, tables
 from test_runner import settings, spec, write_archive
 from topiq.operators.decode import decode_json
@@ -196,3 +198,22 @@ def test_number_fields_take_no_strings(spark):
     payloads = ['{"c2": 5}', '{"c2": "5"}', '{"c2": "Infinity"}', '{"c2": "NaN"}', '{"c2": "-INF"}', '{"c2": NaN}', '{"c2": 1e3}']
     rows = decode_json(spark.createDataFrame([(p,) for p in payloads], "payload string"), "c1 STRING, c2 DOUBLE").collect()
     assert [r.c2 for r in rows] == [5.0, None, None, None, None, None, 1000.0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_version_diff_compares_each_row_with_itself(spark, scale):
+    folder = tables(scale)
+    got = {r.batch_start: r for r in specs.spec_version_diff(spark, folder).collect()}
+    adults = {r.batch_start: r.n_adults for r in pipelines.adults_count_per_batch(spark, folder).collect()}
+    assert {k: r.n_old for k, r in got.items()} == adults
+    ages = defaultdict(list)
+    for r in pipelines.decoded_profiles(spark, folder).collect():
+        ages[r.batch_start].append(r.age)
+    for start, row in got.items():
+        found = [a for a in ages[start] if a is not None]
+        fails = any(re.fullmatch(r"\s*[+-]?[0-9]+\s*", a) is None or not -(2**63) <= int(a) < 2**63 for a in found)
+        assert row.new_fails == fails
+        # The old version can't read ages beyond 32 bits, the new one can.
+        kept = [] if fails else [a for a in found if int(a) >= 21]
+        assert row.n_added == sum(not is_adult(a) for a in kept)
+        assert row.n_dropped == row.n_old - sum(is_adult(a) for a in kept)

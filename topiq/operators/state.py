@@ -64,3 +64,14 @@ def with_state_at(events: DataFrame, states: DataFrame, slice_seconds: int = 360
     return (events.join(placed, ["partition", "offset"], "left")
                   .join(values, ["state_partition", "state_offset"], "left")
                   .select(*events.columns, "state_offset", "state"))
+
+
+def compacted(messages: DataFrame) -> DataFrame:
+    """Messages that compaction keeps: the newest of each topic, partition and key.
+
+    A deletion that is the newest of its key stays, so that readers who are
+    behind still see it; messages without a key go.  Columns are unchanged.
+    """
+    newest = F.max_by(F.struct(*messages.columns), F.col("offset"))
+    return (messages.where(F.col("key").isNotNull())
+                    .groupBy("topic", "partition", "key").agg(newest.alias("newest")).select("newest.*"))
