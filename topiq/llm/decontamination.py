@@ -9,7 +9,7 @@ passage.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from topiq.llm.multi_pattern import MultiPattern
 from topiq.llm.words import WORD_BYTES
+from topiq.llm.work import saved
 
 WINDOW_WORDS = 10
 #: Bytes of benchmark text whose windows are searched for together; they and
@@ -48,8 +49,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
     schema = f"id {kind}, text string, n_words bigint, items array<string>, spans array<struct<first:bigint,last:bigint>>"
     for turn in range(turns):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
-        windows = docs.sparkSession.sparkContext.broadcast(item_windows(part.toLocalIterator(), window))
-        found = found.mapInArrow(_searcher(windows, more=turn < turns - 1), schema)
+        tables = docs.sparkSession.sparkContext.broadcast(search_tables(item_windows(part.toLocalIterator(), window)))
+        found = found.mapInArrow(_searcher(tables, more=turn < turns - 1), schema)
+        if turn < turns - 1:
+            found = saved(found, "searched")  # one search, and its tables, at a time
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.select(F.col("id").alias(key), "n_words", n_hit.alias("n_hit"), "items", "spans")
 
@@ -64,16 +67,29 @@ def item_windows(items, window: int) -> dict[bytes, list[str]]:
     return {k: sorted(x for x in v if x is not None) for k, v in made.items()}
 
 
-def _searcher(windows, more: bool = False):
-    """Searches texts for broadcast windows and adds to what earlier turns found; ``more`` hands the texts on."""
-    search = None
+class Owners:
+    """The items of each window, in flat arrays."""
+
+    def __init__(self, owners: Collection[list[str]]) -> None:
+        self.names = sorted({x for items in owners for x in items})
+        number = {x: k for k, x in enumerate(self.names)}
+        self.items = np.array([number[x] for items in owners for x in items], np.int32)
+        self.starts = np.concatenate([[0], np.cumsum([len(items) for items in owners])]).astype(np.int64)
+
+    def __getitem__(self, window: int) -> list[str]:
+        return [self.names[k] for k in self.items[self.starts[window] : self.starts[window + 1]]]
+
+
+def search_tables(windows: dict[bytes, list[str]]) -> tuple[MultiPattern, np.ndarray, Owners]:
+    """What every task needs to search for ``windows``: the patterns, their numbers of words, and their items."""
+    return MultiPattern(windows), np.array([p.count(b" ") - 1 for p in windows], np.int64), Owners(windows.values())
+
+
+def _searcher(tables, more: bool = False):
+    """Searches texts with broadcast tables and adds to what earlier turns found; ``more`` hands the texts on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal search
-        if search is None:
-            patterns = list(windows.value)
-            sizes = np.array([p.count(b" ") - 1 for p in patterns], np.int64)
-            search = MultiPattern(patterns), sizes, list(windows.value.values())
+        search = tables.value
         for batch in batches:
             n_words, items, spans = [], [], []
             for rows in _slices(batch.column(1)):
@@ -101,7 +117,7 @@ def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
         yield rows
 
 
-def _search(rows: list[bytes], patterns: MultiPattern, sizes: np.ndarray, owners: list[list[str]], n_words: list, items: list, spans: list) -> None:
+def _search(rows: list[bytes], patterns: MultiPattern, sizes: np.ndarray, owners: Owners, n_words: list, items: list, spans: list) -> None:
     """Search some texts joined by line feeds, which no window holds, and add what each has."""
     data = b"\n".join(rows)
     begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in rows])])

@@ -88,8 +88,8 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(np.arange(WINDOW_BYTES) < length[:, None], padded[at], 0).astype(np.uint8), owner, length
 
 
-def train_language_model(texts: Sequence[str], languages: Sequence[str], epochs: int = 8, seed: int = 5) -> LanguageModel:
-    """Fit a network on up to four windows of each text, with Adam on the cross-entropy."""
+def train_language_model(texts: Sequence[str], languages: Sequence[str], epochs: int = 8, seed: int = 5, most_windows: int = 4) -> LanguageModel:
+    """Fit a network with Adam on the cross-entropy, on ``most_windows`` windows of each text, drawn from all of it."""
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
     windows, owner, length = cut_windows(pa.array(texts, pa.string()))
@@ -98,7 +98,7 @@ def train_language_model(texts: Sequence[str], languages: Sequence[str], epochs:
     seen: dict[int, int] = {}
     for k in order.tolist():
         rank[k] = seen[owner[k]] = seen.get(owner[k], 0) + 1
-    chosen = np.flatnonzero(rank <= 4)
+    chosen = np.flatnonzero(rank <= most_windows)
     windows, truth = windows[chosen], np.array([names.index(x) for x in languages], int)[owner[chosen]]
     weight = (len(truth) / np.maximum(np.bincount(truth, minlength=len(names)), 1) / len(names)).astype(np.float32)
     kernel = rng.normal(0, 0.2, (_SPAN * EMBEDDING, FILTERS * len(WIDTHS))).astype(np.float32)

@@ -7,6 +7,9 @@ table holds that distance for every hashed block. Where it is zero, the
 stretch's last and first block select a bucket of patterns, and comparing the
 bytes confirms them. The text is cut into sections whose cursors move
 together, so each step is one numpy operation over all of them.
+
+All tables are flat arrays, so that they can be built once and sent to many
+processes: a bucket is a range of the patterns, sorted by a hash of both blocks.
 """
 
 from __future__ import annotations
@@ -44,19 +47,27 @@ class MultiPattern:
 class _Group:
     def __init__(self, patterns: list[tuple[int, bytes]], reach: int, block: int) -> None:
         self.reach, self.block = reach, block
-        # Blocks share table cells; four times as many cells as blocks keep most of the others empty.
-        different = {p[at : at + block] for _, p in patterns for at in range(reach - block + 1)}
-        self.bits = max(10, (4 * len(different)).bit_length())
-        self.shift = np.full(1 << self.bits, reach - block + 1, np.int32)
         heads = np.frombuffer(b"".join(p[:reach] for _, p in patterns) + bytes(_PAD), np.uint8)
         base = np.arange(len(patterns)) * reach
+        blocks = np.sort(np.concatenate([self._blocks(heads, base + at) for at in range(reach - block + 1)]))
+        different = 1 + int(np.count_nonzero(blocks[1:] != blocks[:-1]))
+        # Blocks share table cells; four times as many cells as blocks keep most of the others empty.
+        self.bits = max(10, (4 * different).bit_length())
+        self.shift = np.full(1 << self.bits, reach - block + 1, np.int32)
         for at in range(reach - block + 1):
             np.minimum.at(self.shift, self._cell(self._blocks(heads, base + at)), reach - block - at)
-        self.buckets: dict[tuple[int, int], list[tuple[int, bytes]]] = {}
-        ends = zip(self._blocks(heads, base + reach - block).tolist(), self._blocks(heads, base).tolist(), strict=True)
-        for ends_of, pattern in zip(ends, patterns, strict=True):
-            self.buckets.setdefault(ends_of, []).append(pattern)
-        self.ends = np.unique(np.array([last for last, _ in self.buckets], np.uint64))
+        last, first = self._blocks(heads, base + reach - block), self._blocks(heads, base)
+        self.ends = np.unique(last)
+        buckets = self._bucket(last, first)
+        order = np.argsort(buckets, kind="stable")
+        self.buckets = buckets[order]
+        self.numbers = np.array([k for k, _ in patterns], np.int64)[order]
+        self.text = b"".join(patterns[k][1] for k in order.tolist())
+        self.starts = np.concatenate([[0], np.cumsum(np.array([len(p) for _, p in patterns], np.int64)[order])])
+
+    @staticmethod
+    def _bucket(last: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return (last * np.uint64(0x9E3779B97F4A7C15)) ^ first
 
     def _blocks(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The blocks of ``data`` that start at the places ``at``, as numbers."""
@@ -85,7 +96,11 @@ class _Group:
                 at, end = at[more], end[more]
         found = []
         places = np.concatenate(possible) if possible else np.zeros(0, np.int64)
-        ends = zip(self._blocks(data, places + self.reach - self.block).tolist(), self._blocks(data, places).tolist(), strict=True)
-        for start, ends_of in zip(places.tolist(), ends, strict=True):
-            found += [(start, k) for k, p in self.buckets.get(ends_of, ()) if text.startswith(p, start)]
+        buckets = self._bucket(self._blocks(data, places + self.reach - self.block), self._blocks(data, places))
+        low, high = np.searchsorted(self.buckets, buckets, "left"), np.searchsorted(self.buckets, buckets, "right")
+        some = np.flatnonzero(high > low)
+        for start, a, b in zip(places[some].tolist(), low[some].tolist(), high[some].tolist(), strict=True):
+            for k in range(a, b):
+                if text.startswith(self.text[self.starts[k] : self.starts[k + 1]], start):
+                    found.append((start, int(self.numbers[k])))
         return found

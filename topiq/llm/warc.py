@@ -29,6 +29,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 #: Records that the dictionary is built from, about.
 SAMPLE_RECORDS = 1_000
+#: Characters of a stretch, and stretches of a page, that the dictionary sees of longer pages.
+STRETCH, STRETCHES = 2_000, 8
 _LEVEL = 3
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SCHEMA = "path string, records bigint"
@@ -52,9 +54,13 @@ def train_dictionary(pages: DataFrame, key: str = "page_id", url: str = "url", h
     """A dictionary built from about ``most`` pages, chosen by a hash of their key; empty if there are too few."""
     rows = pages.count()
     chosen = pages.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < (1 << 30) * min(1.0, most / max(rows, 1)))
-    # A page's first 16,000 characters serve as a sample; whole pages are archived.
-    begins = chosen.select(F.col(key).alias("id"), F.col(url).alias("url"), F.substring(F.coalesce(html, F.lit("")), 1, 16_000).alias("html"))
-    samples = [_record(r["id"], r["url"], r["html"].encode(), None) for r in begins.orderBy("id").collect()]
+    # Of a long page, stretches from its beginning to its end serve as the sample.
+    whole = F.coalesce(html, F.lit(""))
+    last = F.length(whole) - STRETCH
+    parts = [F.substring(whole, F.floor(last * (k / (STRETCHES - 1))).cast("int") + 1, F.lit(STRETCH)) for k in range(STRETCHES)]
+    sample = F.when(F.length(whole) <= STRETCH * STRETCHES, whole).otherwise(F.concat(*parts))
+    chosen = chosen.select(F.col(key).alias("id"), F.col(url).alias("url"), sample.alias("html"))
+    samples = [_record(r["id"], r["url"], r["html"].encode(), None) for r in chosen.orderBy("id").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
