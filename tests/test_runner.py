@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from topiq.plans.spec import PipelineSpec, validation_reason
+from topiq.sources.archive import ENVELOPE_DDL
 from topiq.streaming import runner
 from topiq.streaming.sinks import TopicSink
 
@@ -150,6 +151,20 @@ def test_update_mode_sends_changed_words(spark, fresh_dir):
     assert rows == [("a", 1), ("a", 2), ("b", 1)]
 
 
+def write_table_of_parts(spark, folder, topic, payloads):
+    """Write ``messages`` as a folder of files that Spark names."""
+    rows = [(None, p.encode(), topic, 0, k, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), 0) for k, p in enumerate(payloads)]
+    spark.createDataFrame(rows, ENVELOPE_DDL).repartition(2).write.parquet(f"{folder}/messages.parquet")
+
+
+def test_running_count_reads_a_table_of_many_files(spark, fresh_dir):
+    from topiq.plans.streams import running_word_count
+
+    write_table_of_parts(spark, fresh_dir, "text_lines", ["a b", "a", "c  a"])
+    got = sorted(map(tuple, running_word_count(spark, fresh_dir, console_rows=0).collect()))
+    assert got == [("", 1), ("a", 3), ("b", 1), ("c", 1)]
+
+
 def test_starting_offsets_json(spark):
     pos = spark.createDataFrame([("t", 0, 42), ("t", 1, 7), ("u", 0, 1)], "topic string, partition int, next_offset bigint")
     assert json.loads(runner.starting_offsets(pos, "t")) == {"t": {"0": 42, "1": 7}}
