@@ -165,6 +165,14 @@ def test_running_count_reads_a_table_of_many_files(spark, fresh_dir):
     assert got == [("", 1), ("a", 3), ("b", 1), ("c", 1)]
 
 
+def test_split_columns_read_a_table_of_many_files(spark, fresh_dir):
+    from topiq.plans.streams import split_columns_stream
+
+    write_table_of_parts(spark, fresh_dir, "csv_rows", ["1,2,3", "4", ",5"])
+    got = {tuple(r) for r in split_columns_stream(spark, fresh_dir, console_rows=0).collect()}
+    assert got == {("1", "2"), ("4", None), ("", "5")}
+
+
 def test_starting_offsets_json(spark):
     pos = spark.createDataFrame([("t", 0, 42), ("t", 1, 7), ("u", 0, 1)], "topic string, partition int, next_offset bigint")
     assert json.loads(runner.starting_offsets(pos, "t")) == {"t": {"0": 42, "1": 7}}
