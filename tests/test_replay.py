@@ -147,6 +147,20 @@ def test_live_word_count_sends_changed_totals_once(spark, fresh_dir):
     assert sorted(got) == sorted(want)
 
 
+def test_each_landed_segment_is_one_trigger(spark, fresh_dir, monkeypatch):
+    monkeypatch.setattr(streams, "LANDED_FILE_ROWS", 4)
+    # Made-up lines: the second segment has fewer messages than the first one has files.
+    landed = [("text_lines", 0, k, b"a b", 0) for k in range(10)] + [("text_lines", 0, 10, b"a", 2)] + [("text_lines", 1, k, b"a", 5) for k in range(6)]
+    archive = spark.createDataFrame(landed, streams.LANDED)
+    files = streams.land_segments(archive, f"{fresh_dir}/landing")
+    assert files == 3
+    recorder = RowRecorder(f"{fresh_dir}/updates", ["segment", "word", "count"])
+    streams.count_landed_words(spark, f"{fresh_dir}/landing", f"{fresh_dir}/checkpoint", recorder, files)
+    got = sorted(map(tuple, recorder.read(spark, "segment bigint, word string, count bigint").collect()))
+    assert got == [(0, "a", 10), (0, "b", 10), (2, "a", 11), (5, "a", 17)]
+    assert {p.name for p in Path(f"{fresh_dir}/checkpoint/commits").iterdir() if p.name.isdigit()} == {"0", "1", "2"}
+
+
 def test_a_repeated_trigger_replaces_its_rows(spark, fresh_dir):
     landing, checkpoint = f"{fresh_dir}/landing", f"{fresh_dir}/checkpoint"
     recorder = RowRecorder(f"{fresh_dir}/updates", ["segment", "word", "count"])
