@@ -342,6 +342,20 @@ def test_pairs_in_a_large_family_of_unlike_texts_are_found(spark):
         assert got == {k: k - k % 2 for k in range(120)}
 
 
+def crowd_with_pairs(monkeypatch):
+    """Texts of which each is much like all others and linked with one, where long bands would show no link."""
+    monkeypatch.setattr("topiq.llm.near_duplicates.MEETINGS", 10**6)
+    rng = random.Random(8)
+    passage = random_text(rng, 351, 10**6)
+    return [f"{passage} {more} {random_text(rng, 41, 10**6)}" for more in (random_text(rng, 8, 10**6) for _ in range(60)) for _ in range(2)]
+
+
+def test_document_groups_hold_every_link_of_a_crowd(spark, fresh_dir, monkeypatch):
+    docs_of(spark, crowd_with_pairs(monkeypatch)).write.parquet(f"{fresh_dir}/documents.parquet")
+    got = {r.doc_id: r.group_id for r in jobs.document_groups(spark, fresh_dir).collect()}
+    assert got == {k: k - k % 2 for k in range(120)}
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     rng = random.Random(9)
     a, b, c, d = (random_text(rng, 50) for _ in range(4))

@@ -114,8 +114,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate documents: the group of each."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    """Near-duplicate documents: the group of each, with every link in large crowds."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), exhaustive=True)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
