@@ -56,7 +56,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str,
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of near copies: the one with the smallest id, if any has one."""
     rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered")
-    later = saved(near_duplicates(rows, "number", "row.text").where("number <> group_id"), "later")
+    later = saved(near_duplicates(rows, "number", "row.text", exhaustive=True).where("number <> group_id"), "later")
     members = later.union(later.select(F.col("group_id").alias("number"), "group_id").distinct())
     members = members.join(rows.select("number", F.col("row.doc_id").alias("doc_id")), "number")
     first = members.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "number")).alias("first"))

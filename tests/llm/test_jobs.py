@@ -364,6 +364,11 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (3, b), (None, c), (1, d)])
 
 
+def test_pipeline_keeps_one_of_each_pair_in_a_crowd(spark, monkeypatch):
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs_of(spark, crowd_with_pairs(monkeypatch)), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 120, 2))
+
+
 def test_pipeline_removes_documents_with_short_benchmark_items(spark, fresh_dir):
     items = spark.createDataFrame([(1, "Which river runs through Vienna?"), (2, "The river")], "item_id bigint, text string")
     items.write.parquet(f"{fresh_dir}/benchmark.parquet")
