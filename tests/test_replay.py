@@ -121,6 +121,13 @@ def test_following_arrivals_goes_on_after_a_stop(spark, fresh_dir):
     assert sorted((r._batch, r.c1) for r in job.table(spark, "results").collect()) == [(0, "0"), (0, "1"), (1, "2"), (3, "3")]
 
 
+def test_specs_of_one_topic_share_their_arrivals(spark, monkeypatch):
+    made, arrivals = [], specs.arrivals
+    monkeypatch.setattr(specs, "arrivals", lambda session, folder, topic: made.append(topic) or arrivals(session, folder, topic))
+    assert specs.spec_runner_late_copies(spark, tables("sf0.001")).count() > 0
+    assert len(made) == len(set(made))
+
+
 def test_live_runner_skips_copies_of_earlier_batches(spark, fresh_dir):
     people_rows = [("user_profiles", 0, k, json.dumps({"name": f"n{k}", "age": "30"})) for k in range(4)]
     write_archive(spark, f"{fresh_dir}/archive", [people_rows[:2], [people_rows[0], people_rows[2]], [people_rows[1], people_rows[3]]])
