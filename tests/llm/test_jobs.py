@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from helpers import tables
 from topiq.llm import fingerprints, jobs, warc, work
+from topiq.llm import near_duplicates as near_duplicate_steps
 from topiq.llm.decontamination import benchmark_hits
 from topiq.llm.following import with_next_text
 from topiq.llm.html_text import BLOCKS, _grow, extract_main_text, main_text, text_blocks
@@ -356,6 +357,14 @@ def test_document_groups_hold_every_link_of_a_crowd(spark, fresh_dir, monkeypatc
     assert got == {k: k - k % 2 for k in range(120)}
 
 
+def test_a_crowd_makes_few_rows_in_the_exhaustive_pass(spark, monkeypatch):
+    made, apart = [], near_duplicate_steps._apart
+    monkeypatch.setattr(near_duplicate_steps, "_apart", lambda members, groups: made.append(members.count()) or apart(members, groups))
+    got = {r.doc_id: r.group_id for r in near_duplicates(docs_of(spark, crowd_with_pairs(monkeypatch)), exhaustive=True).collect()}
+    assert got == {k: k - k % 2 for k in range(120)}
+    assert made[-1] <= 120 * 8  # the last call gets the shingles by which texts may be linked
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     rng = random.Random(9)
     a, b, c, d = (random_text(rng, 50) for _ in range(4))

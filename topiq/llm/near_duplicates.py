@@ -25,7 +25,7 @@ a crowd.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,8 @@ _ID_BITS = np.uint64(44)
 _BITMAPS, _BITMAP_BITS = 2048, 8 * 4096
 #: Shingles are counted in 2 ** _COUNTER_BITS counters. Those that share one only look more frequent.
 _COUNTER_BITS = 22
+#: Pieces in which a table of all counters is moved, and the largest number in it.
+_PIECES, _MOST = 64, (1 << 32) - 1
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, exhaustive: bool = False) -> DataFrame:
@@ -233,25 +235,52 @@ def _sharing_rare(docs: DataFrame, members: DataFrame, groups: DataFrame, simila
     The shingles of every text are put in one common order, rare ones first.
     What two texts share comes after the first shingle they share, in both, so
     that one must stand early enough to leave as many as the similarity takes.
+    How many that is depends on both lengths. So a shingle becomes a row only
+    where a text that is short enough for this place has it early too, and only
+    if such places are in several components. Components are told apart by 32 bits.
     """
-    texts = _texts_of(docs, members)
+    placed = _texts_of(docs, members).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    owner = F.xxhash64(F.coalesce("component", "id")).bitwiseAND(F.lit(0xFFFFFFFF))
+    texts = saved(placed.select("id", "text", owner.alias("owner")), "owned")
     frequency = _frequencies(texts)
-    kind = docs.schema["id"].dataType.simpleString()
+    least = similarity / (1 + similarity)  # of both lengths together must be shared
+
+    def early(batch: pa.RecordBatch, shortest: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Shingles that can be the first shared one, with their text, its length, the shingles left, and the longest other text that these suffice for."""
+        for begin, found, bag, length in _numbered(batch.column(1)):
+            order = np.lexsort((found, frequency[_counter(found)], bag))
+            found, bag = found[order], bag[order]
+            size = length[bag]
+            left = size - np.arange(len(found)) + (np.cumsum(length) - length)[bag]
+            longest = (left + 1e-6) / least - size
+            # A shingle alone in its counter is in no other text.
+            keep = (left >= similarity * size - 1e-6) & (frequency[_counter(found)] > 0)
+            if shortest is not None:
+                keep &= shortest[_counter(found)] <= longest
+            yield tuple(x[keep] for x in (found, begin + bag, size, left, longest))
+
+    def lengths(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for found, _, size, _, longest in early(batch):
+            shorter = longest >= size  # the text can be the shorter one of a pair
+            yield found[shorter], size[shorter]
+
+    # Where all are longer than 16 bits can say, a lower limit only lets more pass.
+    shortest = np.minimum(_by_counter(texts, lengths, np.minimum, _MOST), (1 << 16) - 1).astype(np.uint16)
+
+    def owners(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for found, text, *_ in early(batch, shortest):
+            yield found, batch.column(2).to_numpy()[text]
+
+    several = _by_counter(texts, owners, np.minimum, _MOST) < _by_counter(texts, owners, np.maximum, 0)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, found, bag, length in _numbered(batch.column(1)):
-                order = np.lexsort((found, frequency[_counter(found)], bag))
-                found, bag = found[order], bag[order]
-                rank = np.arange(len(found)) - (np.cumsum(length) - length)[bag]
-                # A shingle alone in its counter is in no other text.
-                early = (length[bag] - rank >= similarity * length[bag] - 1e-6) & (frequency[_counter(found)] > 0)
-                found, bag, rank = found[early], bag[early], rank[early]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).take(pa.array(begin + bag)), pa.array(length[bag]), pa.array(rank)], ["bucket", "id", "length", "rank"])
-
-    shared = _apart(texts.mapInArrow(rarest, f"bucket bigint, id {kind}, length bigint, rank bigint"), groups)
-    shared = shared.withColumn("left", F.col("length") - F.col("rank"))
-    least = similarity / (1 + similarity)  # of both lengths together must be shared
+            for found, text, size, left, _ in early(batch, shortest):
+                met = several[_counter(found)]
+                yield pa.RecordBatch.from_arrays([pa.array(found[met].view(np.int64)), batch.column(0).take(pa.array(text[met])), pa.array(size[met]), pa.array(left[met])], ["bucket", "id", "length", "left"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    shared = _apart(texts.mapInArrow(rarest, f"bucket bigint, id {kind}, length bigint, left bigint"), groups)
     a, b = shared.where(F.col("left") >= 2 * least * F.col("length") - 1e-6).alias("a"), shared.alias("b")
     longer = F.struct("a.length", "a.id") < F.struct("b.length", "b.id")
     enough = F.least("a.left", "b.left") >= least * (F.col("a.length") + F.col("b.length")) - 1e-6
@@ -262,15 +291,36 @@ def _sharing_rare(docs: DataFrame, members: DataFrame, groups: DataFrame, simila
 def _frequencies(texts: DataFrame) -> np.ndarray:
     """How often the shingles of each counter occur in ``texts``: the logarithm to base 2, so 0 for a single one."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, found, _, _ in _numbered(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(_counter(found), return_counts=True)], ["counter", "n"])
+    def ones(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, found, _, _ in _numbered(batch.column(1)):
+            yield found, np.ones(len(found), np.uint32)
 
-    counted = texts.mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    made = np.zeros(1 << _COUNTER_BITS, np.uint8)
-    made[counted["counter"].to_numpy()] = np.log2(counted["n"].to_numpy()).astype(np.uint8)
-    return made
+    return np.log2(np.maximum(_by_counter(texts, ones, np.add, 0), 1)).astype(np.uint8)
+
+
+def _by_counter(texts: DataFrame, values: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], combine: np.ufunc, start: int) -> np.ndarray:
+    """For each counter, ``start`` combined with the ``values`` of its shingles in all ``texts``.
+
+    There is one task per core at most. Each fills a table of all counters and
+    passes it on in pieces, so what is moved has a limit, however many shingles there are.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = np.full(1 << _COUNTER_BITS, start, np.uint32)
+        for batch in batches:
+            for found, value in values(batch):
+                combine.at(made, _counter(found), value.astype(np.uint32))
+        pieces = [piece.tobytes() for piece in np.split(made, _PIECES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "made"])
+
+    def merge(tables: pa.Table) -> pa.Table:
+        made = combine.reduce([np.frombuffer(x.as_buffer(), np.uint32) for x in tables["made"]], axis=0, dtype=np.uint32)
+        return pa.table({"piece": tables["piece"][:1], "made": pa.array([made.tobytes()], pa.binary())})
+
+    schema = "piece int, made binary"
+    filled = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(fill, schema)
+    merged = filled.groupBy("piece").applyInArrow(merge, schema).toArrow().sort_by("piece")
+    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in merged["made"]])
 
 
 def _counter(found: np.ndarray) -> np.ndarray:
