@@ -357,12 +357,18 @@ def test_document_groups_hold_every_link_of_a_crowd(spark, fresh_dir, monkeypatc
     assert got == {k: k - k % 2 for k in range(120)}
 
 
-def test_a_crowd_makes_few_rows_in_the_exhaustive_pass(spark, monkeypatch):
+def rows_by_pass(monkeypatch):
+    """Fills up with the rows that each pass starts from: last, the shingles by which texts may be linked."""
     made, apart = [], near_duplicate_steps._apart
     monkeypatch.setattr(near_duplicate_steps, "_apart", lambda members, groups: made.append(members.count()) or apart(members, groups))
+    return made
+
+
+def test_a_crowd_makes_few_rows_in_the_exhaustive_pass(spark, monkeypatch):
+    made = rows_by_pass(monkeypatch)
     got = {r.doc_id: r.group_id for r in near_duplicates(docs_of(spark, crowd_with_pairs(monkeypatch)), exhaustive=True).collect()}
     assert got == {k: k - k % 2 for k in range(120)}
-    assert made[-1] <= 120 * 8  # the last call gets the shingles by which texts may be linked
+    assert made[-1] <= 120 * 8
 
 
 def test_pipeline_keeps_one_row_of_each_group(spark):
@@ -378,6 +384,12 @@ def test_pipeline_keeps_one_of_each_pair_in_a_crowd(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 120, 2))
 
 
+def test_pipeline_makes_few_rows_of_a_crowd(spark, monkeypatch):
+    made = rows_by_pass(monkeypatch)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs_of(spark, crowd_with_pairs(monkeypatch)), "")
+    assert kept.count() == 60 and made[-1] <= 120 * 8
+
+
 def test_pipeline_removes_documents_with_short_benchmark_items(spark, fresh_dir):
     items = spark.createDataFrame([(1, "Which river runs through Vienna?"), (2, "The river")], "item_id bigint, text string")
     items.write.parquet(f"{fresh_dir}/benchmark.parquet")
