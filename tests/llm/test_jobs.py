@@ -371,6 +371,23 @@ def test_a_crowd_makes_few_rows_in_the_exhaustive_pass(spark, monkeypatch):
     assert made[-1] <= 120 * 8
 
 
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_copies_of_one_text_are_compared_about_once_each(spark, monkeypatch, exhaustive):
+    rng = random.Random(10)
+    original = random_text(rng, 300, 10**6).split()
+    texts = [" ".join(original)]
+    for _ in range(150):  # each with four words of its own
+        copy = list(original)
+        for k in rng.sample(range(300), 4):
+            copy[k] = random_text(rng, 1, 10**6)
+        texts.append(" ".join(copy))
+    compared, verified = [], near_duplicate_steps._verified
+    monkeypatch.setattr(near_duplicate_steps, "_verified", lambda docs, pairs, similarity: compared.append(pairs.count()) or verified(docs, pairs, similarity))
+    got = {r.doc_id: r.group_id for r in near_duplicates(docs_of(spark, texts), exhaustive=exhaustive).collect()}
+    assert got == dict.fromkeys(range(151), 0)
+    assert sum(compared) <= 2 * 151
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     rng = random.Random(9)
     a, b, c, d = (random_text(rng, 50) for _ in range(4))

@@ -3,13 +3,14 @@
 1. Every whole text becomes a multiset of five-word shingles, a digest of it,
    and a BagMinHash signature cut into bands.
 2. Texts with equal digests are one text from here on.
-3. Texts that agree in a band share a bucket. In each bucket the most central
-   members (those with the most company over all their buckets: an original
-   among its copies) are compared with all others.
+3. Texts that agree in a band share a bucket. Each text is compared with the most
+   central one that it shares a bucket with (that with the most company over all
+   its buckets: an original among its copies).
 4. A comparison counts the shingles that both whole texts have. Pairs that
    reach the similarity are links, and connected texts are a group.
-5. In buckets whose members aren't all connected by then, the next central
-   members are compared too, with texts that are still apart from them.
+5. In buckets whose members aren't all connected by then, the most central
+   members are compared with all texts that are still apart from them, and then
+   the next central ones.
 6. Where a bucket still isn't connected, its other members get 256 longer bands.
    Similar texts meet in several of these, others rarely. Each text is compared
    with those it meets often enough among some members of each band, other ones in every band.
@@ -19,8 +20,8 @@ and meet too rarely in long bands, which only matter in a crowd around a common
 passage, once in 1,000 times. However large a crowd is, a text meets a bounded
 number of others, so in a very large one a link can stay unseen. With
 ``exhaustive`` the sixth step compares all that share one of their rarest
-shingles instead, as similar texts must; its pairs can grow with the square of
-a crowd.
+shingles instead, as similar texts must, and takes over from the next central
+members; its pairs can grow with the square of a crowd.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from topiq.llm.work import saved
 
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-#: Members of a bucket that its others are compared with, in each of the passes.
+#: Members of a bucket that texts still apart from them are compared with, in each of the passes.
 CENTRES = (3, 12)
 #: Long bands of texts in a crowd: their number, the registers of each and of the whole signature.
 LONG_BANDS, LONG_ROWS, LONG_SIZE = 256, 14, 1024
@@ -132,12 +133,12 @@ def _digests(elements: np.ndarray, weights: np.ndarray, bag: np.ndarray, bags: i
 def _groups(docs: DataFrame, texts: DataFrame, similarity: float, exhaustive: bool) -> DataFrame:
     """``(node, component)`` of the texts that are linked with others."""
     members = saved(_ranked(texts), "buckets")
-    first, second = CENTRES
-    links = saved(_verified(docs, saved(_candidates(members, first, similarity), "pairs"), similarity), "verified")
-    groups = components(links)
-    apart = _apart(members.where(F.col("rank") > first), groups)
-    groups = _merged(groups, saved(_verified(docs, saved(_candidates(apart, first + second, similarity), "pairs"), similarity), "verified"))
-    rest = _apart(apart.where(F.col("rank") > first + second), groups)
+    groups = components(saved(_verified(docs, saved(_with_most_central(members, similarity), "pairs"), similarity), "verified"))
+    rest, last = _apart(members.drop("centre"), groups), 0
+    for more in CENTRES[:1] if exhaustive else CENTRES:
+        last += more
+        groups = _merged(groups, saved(_verified(docs, saved(_candidates(rest, last, similarity), "pairs"), similarity), "verified"))
+        rest = _apart(rest.where(F.col("rank") > last), groups)
     if rest.isEmpty():
         return groups
     pairs = (_sharing_rare if exhaustive else _meeting_in_long_bands)(docs, rest, groups, similarity)
@@ -158,13 +159,25 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _ranked(texts: DataFrame) -> DataFrame:
-    """``(bucket, id, length, rank, component)`` for buckets of several texts, the most central text first, each its own component."""
+    """``(bucket, id, length, rank, centre, component)`` for buckets of several texts, the most central text first, each its own component.
+
+    ``centre`` is the first text of the bucket, as ``(company, id, length)``.
+    """
     entries = texts.select("id", "length", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = saved(entries.join(sizes, "bucket"), "members")
     company = members.groupBy("id").agg(F.sum("size").alias("company"))
     by_rank = Window.partitionBy("bucket").orderBy(F.desc("company"), "id")
-    return members.join(company, "id").select("bucket", "id", "length", F.row_number().over(by_rank).alias("rank"), F.col("id").alias("component"))
+    centre = F.first(F.struct("company", "id", "length")).over(by_rank)
+    return members.join(company, "id").select("bucket", "id", "length", F.row_number().over(by_rank).alias("rank"), centre.alias("centre"), F.col("id").alias("component"))
+
+
+def _with_most_central(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` to compare first: each text with the most central one that it shares a bucket with."""
+    lengths = (F.col("length"), F.col("centre.length"))
+    others = members.where((F.col("id") != F.col("centre.id")) & (F.least(*lengths) / F.greatest(*lengths) >= similarity))
+    met = others.groupBy("id").agg(F.max("centre").alias("centre"))
+    return met.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
 
 
 def _candidates(members: DataFrame, last: int, similarity: float) -> DataFrame:
