@@ -2,8 +2,10 @@
 per-batch SQL, offsets written after the sink, quarantine, restarts."""
 
 import datetime as dt
+import io
 import json
 import os
+import sys
 import time
 from pathlib import Path
 
@@ -173,6 +175,18 @@ def test_split_columns_read_a_table_of_many_files(spark, fresh_dir):
     assert got == {("1", "2"), ("4", None), ("", "5")}
 
 
+def test_split_columns_on_a_console_without_some_characters(spark, fresh_dir, monkeypatch):
+    from topiq.plans.streams import split_columns_stream
+
+    write_table_of_parts(spark, fresh_dir, "csv_rows", ["café,1", "a"])
+    printed = io.BytesIO()
+    monkeypatch.setattr(sys, "stdout", io.TextIOWrapper(printed, "ascii", write_through=True))
+    got = {tuple(r) for r in split_columns_stream(spark, fresh_dir).collect()}
+    assert got == {("café", "1"), ("a", None)}
+    table = printed.getvalue().decode()
+    assert "|caf?|1   |" in table and "|a   |NULL|" in table
+
+
 def test_starting_offsets_json(spark):
     pos = spark.createDataFrame([("t", 0, 42), ("t", 1, 7), ("u", 0, 1)], "topic string, partition int, next_offset bigint")
     assert json.loads(runner.starting_offsets(pos, "t")) == {"t": {"0": 42, "1": 7}}
